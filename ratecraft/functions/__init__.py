@@ -8,12 +8,13 @@ from ratecraft.functions.columns import (
     round9,
     tidy,
 )
-from ratecraft.functions.ranking import dense_index, first_per_key
+from ratecraft.functions.ranking import dense_index, first_per_key, global_position
 
 __all__ = [
     "canonical_action",
     "dense_index",
     "first_per_key",
+    "global_position",
     "holdout_hash",
     "is_valid_rating",
     "rejection_reason",

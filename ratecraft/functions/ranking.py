@@ -31,29 +31,41 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
             .drop("_rank_in_key"))
 
 
-def dense_index(ids: DataFrame, col: str, out: str,
-                ids_per_partition: int = 2_000_000) -> DataFrame:
-    """Distinct values of ``col`` with ``out``: the number of smaller values.
+def global_position(df: DataFrame, order: Sequence[Column], out: str,
+                    rows_per_partition: int = 2_000_000) -> DataFrame:
+    """``df`` with ``out``: the 0-based position of each row in ``order``.
 
-    The result is checkpointed, so the assignment is fixed once computed and
-    later stages that join it back do not recompute the range partitioning.
-    The index is an int, so it fits the 32-bit ids that ALS requires.
+    ``order`` should be total on ``df``. Rows are range-partitioned on the
+    order, sorted within each partition and numbered by position there; the
+    running count of the partitions before each one (a table with one row
+    per partition, so small and safe to broadcast) shifts the numbers. The
+    result is checkpointed, which fixes the assignment once computed.
     """
-    distinct = ids.select(col).distinct()
-    n = distinct.count()
-    n_parts = max(1, math.ceil(n / ids_per_partition))
-    ranged = (distinct.repartitionByRange(n_parts, col)
-              .sortWithinPartitions(col)
-              .select(col,
+    n = df.count()
+    n_parts = max(1, math.ceil(n / rows_per_partition))
+    ranged = (df.repartitionByRange(n_parts, *order)
+              .sortWithinPartitions(*order)
+              .select("*",
                       F.spark_partition_id().alias("_part"),
                       (F.monotonically_increasing_id()
-                       .bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))).alias("_pos"))
+                       .bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))).alias("_in_part"))
               .checkpoint())
-    # One row per partition: a proven-small table, so broadcasting it is safe.
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_size").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return (ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .select(col, (F.col("_offset") + F.col("_pos")).cast("int").alias(out)))
+            .withColumn(out, F.col("_offset") + F.col("_in_part"))
+            .drop("_part", "_in_part", "_offset"))
+
+
+def dense_index(ids: DataFrame, col: str, out: str,
+                ids_per_partition: int = 2_000_000) -> DataFrame:
+    """Distinct values of ``col`` with ``out``: the number of smaller values.
+
+    The index is an int, so it fits the 32-bit ids that ALS requires.
+    """
+    distinct = ids.select(col).distinct()
+    placed = global_position(distinct, [F.col(col).asc()], out, ids_per_partition)
+    return placed.select(col, F.col(out).cast("int").alias(out))

@@ -17,10 +17,11 @@ keeps a sort-merge join whose skewed partitions (the hot movie) it splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import round9
+from ratecraft.functions.ranking import global_position
 from ratecraft.operators.split import SPLIT_CTE
 
 KEY = ["user_id", "movie_id"]
@@ -156,3 +157,66 @@ SELECT ue.user_id, ue.b_u, ue.n, l.rating
 FROM ue LEFT JOIN (SELECT DISTINCT user_id, rating FROM m) l USING (user_id)
 ORDER BY round(ue.b_u, 9), ue.user_id, l.rating NULLS LAST
 LIMIT 10"""
+
+
+def top_unseen_by_effect(users: DataFrame, movies: DataFrame, rated: DataFrame, mu: float,
+                         k: int = 10, first_window: int = 32,
+                         broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Per user, the ``k`` movies with the highest effect that the user has not rated.
+
+    ``users`` is ``(user_id, b_u)``, ``movies`` is ``(movie_id, b_i)`` and
+    ``rated`` the ``(user_id, movie_id)`` pairs to exclude. The ranking by
+    b_i (9 decimals, descending, then movie_id) is the same for every user,
+    so movies get one global position. A user's answer lies in the first
+    ``k + c`` positions, where c counts the user's rated movies among them.
+    Rounds look at the first T positions for the users still open: each
+    user is paired with T positions (an equi-join on position against the
+    T-row head of the ranking), rated pairs are removed with an anti join,
+    and users with fewer than ``k`` unseen movies in the window move on to
+    a round with a four times larger T, until the window holds every movie.
+    The work per user is proportional to k plus its rated movies in the
+    window, never to the number of movies.
+    """
+    ranked = global_position(movies.select("movie_id", "b_i"),
+                             [round9("b_i").desc(), F.col("movie_id").asc()], "_pos")
+    n_movies = ranked.count()
+    remaining = users.select("user_id", "b_u")
+    done = []
+    window = max(first_window, k)
+    while True:
+        head = ranked.filter(F.col("_pos") < window)
+        if window <= broadcast_rows:
+            head = F.broadcast(head)
+        size = min(window, n_movies)
+        pairs = (remaining.select("user_id", "b_u",
+                                  F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                       F.lit(max(size - 1, 0)).cast("bigint")))
+                                  .alias("_pos"))
+                 .join(head, "_pos"))
+        unseen = pairs.join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"],
+                            "left_anti")
+        w = Window.partitionBy("user_id").orderBy("_pos")
+        top = (unseen.withColumn("rank", F.row_number().over(w))
+               .filter(F.col("rank") <= k)
+               .withColumn("_found", F.count("*").over(Window.partitionBy("user_id")))
+               .checkpoint())
+        final = window >= n_movies
+        finished = top if final else top.filter(F.col("_found") >= k)
+        done.append(finished.select(
+            "user_id", F.col("rank").cast("int").alias("rank"), "movie_id",
+            (F.lit(mu) + F.col("b_i") + F.col("b_u")).alias("prediction")))
+        if final:
+            break
+        short = top.filter(F.col("_found") < k).select("user_id").distinct()
+        # Users with no unseen movie in the window have no row in ``top``.
+        missing = remaining.select("user_id").join(top.select("user_id").distinct(),
+                                                   "user_id", "left_anti")
+        still = short.unionByName(missing)
+        remaining = remaining.join(still, "user_id", "left_semi").checkpoint()
+        if remaining.isEmpty():
+            break
+        window *= 4
+    out = done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out

@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.operators import bias, evaluation, ingest, profile, split, tuning
+from ratecraft.operators import (
+    approx,
+    bias,
+    evaluation,
+    factorization,
+    feed,
+    ingest,
+    profile,
+    split,
+    tuning,
+)
+from ratecraft.plans import factor_jobs
 from ratecraft.plans.bias_jobs import (
     bias_leaderboard,
     final_leaderboard,
@@ -295,14 +306,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     board = bias_leaderboard(spark, d.train, d.test, d.mu_train)
     d.ws.write(board, "leaderboard")
-    return d.ws.read("leaderboard")
+    return d.ws.read("leaderboard").orderBy("position")
 
 
 def final_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     board = final_leaderboard(spark, d.m, d.v, d.mu_m)
     d.ws.write(board, "final_leaderboard")
-    return d.ws.read("final_leaderboard")
+    return d.ws.read("final_leaderboard").orderBy("position")
 
 
 def bias_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,3 +333,143 @@ def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     d.ws.write(final_board, "final_leaderboard")
     return (tag_stage(d.ws.read("leaderboard"), "test")
             .unionByName(tag_stage(d.ws.read("final_leaderboard"), "holdout")))
+
+
+def bias_top_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten unrated train movies per train user by penalized movie effect."""
+    d = _data(spark, data_dir)
+    b_i, b_u = bias.fit_regularized(d.train, d.mu_train)
+    return bias.top_unseen_by_effect(b_u.select("user_id", "b_u"), b_i.select("movie_id", "b_i"),
+                                     d.m.select(*KEY), d.mu_train)
+
+
+# Rating feed.
+
+def feed_event_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.dedupe_feed(_data(spark, data_dir).raw_feed())
+
+
+def apply_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into M; write the current ratings and the feed quarantine."""
+    d = _data(spark, data_dir)
+    events = feed.dedupe_feed(d.raw_feed())
+    d.ws.write(feed.feed_quarantine(events), "feed_quarantine")
+    d.ws.write(feed.apply_feed(d.m, events), "current_ratings")
+    return d.ws.read("current_ratings")
+
+
+def refresh_effects_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penalized effects refit on the current ratings after the feed merge."""
+    d = _data(spark, data_dir)
+    current = apply_rating_feed(spark, data_dir)
+    mu = profile.mean_rating(current)
+    b_i, b_u = bias.fit_regularized(current, mu)
+    d.ws.write(b_i, "serving_movie_effects")
+    d.ws.write(b_u, "serving_user_effects")
+    return (d.ws.read("serving_movie_effects")
+            .select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "n",
+                    F.col("b_i").alias("effect"))
+            .unionByName(d.ws.read("serving_user_effects")
+                         .select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "n",
+                                 F.col("b_u").alias("effect"))))
+
+
+def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.late_events(feed.dedupe_feed(_data(spark, data_dir).raw_feed()))
+
+
+# Approximate answers.
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_counts(_data(spark, data_dir).raw_modelling())
+
+
+def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_rating_quartiles(_data(spark, data_dir).m)
+
+
+def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_popular_movies(_data(spark, data_dir).m)
+
+
+# Factor model.
+
+def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    t = factor_jobs.write_triples(d.ws, d.train)
+    return t.triples
+
+
+def _trained(spark: SparkSession, data_dir: str) -> tuple[RatingData, DataFrame]:
+    d = _data(spark, data_dir)
+    t = factor_jobs.write_triples(d.ws, d.train)
+    factors = factor_jobs.train_and_write(d.ws, t, factorization.DEFAULT_RANK,
+                                          factorization.DEFAULT_REG)
+    return d, factors
+
+
+def mf_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors of a 20-iteration fit with rank 10 and L2 penalty 0.1."""
+    return _trained(spark, data_dir)[1]
+
+
+def mf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    d, factors = _trained(spark, data_dir)
+    return factorization.predict_factors(d.test, factors)
+
+
+def mf_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    d, factors = _trained(spark, data_dir)
+    predictions = factorization.predict_factors(d.test, factors)
+    return predictions.agg(F.lit("factor").alias("method"),
+                           evaluation.rmse_column().alias("rmse"))
+
+
+def mf_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of each (rank, L2 penalty) candidate on train."""
+    d = _data(spark, data_dir)
+    t = factor_jobs.write_triples(d.ws, d.train)
+    tuned = factorization.tune(spark, t.triples, TUNE_RANKS, TUNE_REGS, folds=TUNE_FOLDS)
+    d.ws.write(tuned.candidates, "factor_tuning")
+    return d.ws.read("factor_tuning").orderBy("rank", "reg_param")
+
+
+# Grid the registered factor queries search: every rank, three penalties
+# and three folds, which keeps a search to 27 short fits.
+TUNE_RANKS = factorization.TUNE_RANKS
+TUNE_REGS = (0.05, 0.1, 0.2)
+TUNE_FOLDS = 3
+
+
+def factor_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    run = factor_jobs.run_factor_job(spark, d.ws, d.train, d.test, ranks=TUNE_RANKS,
+                                     regs=TUNE_REGS, folds=TUNE_FOLDS)
+    return factor_jobs.lit_row(spark, run)
+
+
+def model_leaderboard_with_mf(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    board = model_leaderboard(spark, data_dir)
+    run = factor_jobs.run_factor_job(spark, d.ws, d.train, d.test, ranks=TUNE_RANKS,
+                                     regs=TUNE_REGS, folds=TUNE_FOLDS)
+    d.ws.write(factor_jobs.append_factor_row(board, run), "leaderboard_with_mf")
+    return d.ws.read("leaderboard_with_mf").orderBy("position")
+
+
+def final_evaluation_with_mf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final leaderboard plus a factor model tuned and trained on M only."""
+    d = _data(spark, data_dir)
+    board = final_evaluation(spark, data_dir)
+    run = factor_jobs.run_factor_job(spark, d.ws, d.m, d.v, prefix="final_",
+                                     ranks=TUNE_RANKS, regs=TUNE_REGS, folds=TUNE_FOLDS)
+    d.ws.write(factor_jobs.append_factor_row(board, run), "final_leaderboard_with_mf")
+    return d.ws.read("final_leaderboard_with_mf").orderBy("position")
+
+
+def mf_top_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten unrated train movies per train user by factor-model score."""
+    d = _data(spark, data_dir)
+    t = factor_jobs.write_triples(d.ws, d.train)
+    model = factorization.fit_factors(t.triples)
+    return factorization.top_unseen(model, t, d.m.select(*KEY))

@@ -3,8 +3,8 @@
 rating_feed). Each statement states what its query returns; the constants
 live beside the operators they describe."""
 
-from ratecraft.operators import bias, ingest, profile, split, tuning
-from ratecraft.plans import leaderboards_sql
+from ratecraft.operators import bias, feed, ingest, profile, split, tuning
+from ratecraft.plans import feed_sql, leaderboards_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "ingest_modelling_ratings": ingest.INGEST_MODELLING_RATINGS_SQL,
@@ -48,5 +48,10 @@ REFERENCE_SQL: dict[str, str] = {
     "user_penalty_sweep": tuning.USER_PENALTY_SWEEP_SQL,
     "best_penalties": tuning.BEST_PENALTIES_SQL,
     "joint_penalty_grid": tuning.JOINT_PENALTY_GRID_SQL,
+    "feed_event_dedupe": feed.FEED_EVENT_DEDUPE_SQL,
+    "late_feed_events": feed.LATE_FEED_EVENTS_SQL,
+    "apply_rating_feed": feed_sql.APPLY_RATING_FEED_SQL,
+    "refresh_effects_after_feed": feed_sql.REFRESH_EFFECTS_AFTER_FEED_SQL,
+    "bias_top_unseen_movies": feed_sql.BIAS_TOP_UNSEEN_MOVIES_SQL,
     **leaderboards_sql.REFERENCE_SQL,
 }
