@@ -30,3 +30,22 @@ ranked AS (
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id,
        (SELECT avg(rating) FROM train) + b_i + b_u AS prediction
 FROM ranked WHERE rank <= 10"""
+
+STREAM_FEED_INGEST_SQL = "WITH " + DEDUPE_CTE + "\nSELECT * FROM fv"
+
+STREAM_FEED_UPSERT_SQL = APPLY_RATING_FEED_SQL
+
+STREAM_ITEM_FEED_STATS_SQL = "WITH " + DEDUPE_CTE + """
+SELECT movie_id,
+       count(*) FILTER (WHERE action = 'rate') AS n_rate,
+       count(*) FILTER (WHERE action = 'delete') AS n_delete,
+       avg(rating) FILTER (WHERE action = 'rate') AS mean_rating,
+       max(received_at) AS last_received_at
+FROM fv GROUP BY movie_id"""
+
+STREAM_DAILY_FEED_COUNTS_SQL = "WITH " + DEDUPE_CTE + """
+SELECT CAST(rated_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) FILTER (WHERE action = 'rate') AS n_rate,
+       count(*) FILTER (WHERE action = 'delete') AS n_delete
+FROM fv WHERE epoch(received_at) - epoch(rated_at) <= 604800
+GROUP BY 1"""

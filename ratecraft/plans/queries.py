@@ -30,7 +30,7 @@ from ratecraft.plans.bias_jobs import (
     tag_stage,
     tune_penalties,
 )
-from ratecraft.plans.context import MODELLING, RatingData, split_sizes
+from ratecraft.plans.context import FEED, MODELLING, RatingData, split_sizes
 from ratecraft.sources import load_ratings as _load_ratings
 from ratecraft.sources import table_path
 
@@ -473,3 +473,46 @@ def mf_top_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     t = factor_jobs.write_triples(d.ws, d.train)
     model = factorization.fit_factors(t.triples)
     return factorization.top_unseen(model, t, d.m.select(*KEY))
+
+
+# Streams over the rating feed.
+
+def _run_stream(spark: SparkSession, data_dir: str, name: str, derived=(),
+                with_base: bool = False):
+    from ratecraft.streaming import FeedStreamJob, feed_stream
+
+    d = _data(spark, data_dir)
+    job = FeedStreamJob(d.ws, name, derived, base=d.m if with_base else None)
+    job.run(feed_stream(spark, table_path(data_dir, FEED)))
+    return job
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid feed events, each exactly once, as kept by the stream."""
+    job = _run_stream(spark, data_dir, "stream_ingest")
+    events = job.events()
+    job.ws.write(feed.feed_quarantine(events.drop("bucket")), "stream_ingest/quarantine")
+    return job.valid_events()
+
+
+def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings kept up to date from the feed stream."""
+    from ratecraft.streaming.feed_stream import CURRENT_RATINGS, current_ratings
+
+    job = _run_stream(spark, data_dir, "stream_upsert", [CURRENT_RATINGS], with_base=True)
+    return current_ratings(job)
+
+
+def stream_item_feed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratecraft.streaming.feed_stream import ITEM_STATS
+
+    job = _run_stream(spark, data_dir, "stream_item_stats", [ITEM_STATS])
+    return job.read(ITEM_STATS).select("movie_id", "n_rate", "n_delete", "mean_rating",
+                                       "last_received_at")
+
+
+def stream_daily_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratecraft.streaming.feed_stream import DAILY_COUNTS
+
+    job = _run_stream(spark, data_dir, "stream_daily_counts", [DAILY_COUNTS])
+    return job.read(DAILY_COUNTS).select("day", "n_rate", "n_delete")

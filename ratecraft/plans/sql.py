@@ -53,5 +53,9 @@ REFERENCE_SQL: dict[str, str] = {
     "apply_rating_feed": feed_sql.APPLY_RATING_FEED_SQL,
     "refresh_effects_after_feed": feed_sql.REFRESH_EFFECTS_AFTER_FEED_SQL,
     "bias_top_unseen_movies": feed_sql.BIAS_TOP_UNSEEN_MOVIES_SQL,
+    "stream_feed_ingest": feed_sql.STREAM_FEED_INGEST_SQL,
+    "stream_feed_upsert": feed_sql.STREAM_FEED_UPSERT_SQL,
+    "stream_item_feed_stats": feed_sql.STREAM_ITEM_FEED_STATS_SQL,
+    "stream_daily_feed_counts": feed_sql.STREAM_DAILY_FEED_COUNTS_SQL,
     **leaderboards_sql.REFERENCE_SQL,
 }

@@ -48,10 +48,19 @@ class Workspace:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
+        """True when table ``name`` holds committed data files or partitions.
+
+        Committed output only appears at job commit, so any visible entry
+        not starting with '_' or '.' belongs to a complete write.
+        """
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
-        return p.getFileSystem(conf).exists(p)
+        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            return False
+        return any(not st.getPath().getName().startswith(("_", "."))
+                   for st in fs.listStatus(p))
 
     def upsert_rows(self, df: DataFrame, name: str, key: str) -> str:
         """Write or replace the rows of ``df`` keyed by ``key`` in table ``name``.
