@@ -28,14 +28,16 @@ KEY = ["user_id", "movie_id"]
 # Events received more than this many seconds after they happened are late.
 LATE_AFTER_SECONDS = 7 * 24 * 3600
 
-DEDUPE_ORDER = [
-    F.col("received_at").asc_nulls_last(),
-    F.col("user_id").asc_nulls_last(),
-    F.col("movie_id").asc_nulls_last(),
-    F.col("action").asc_nulls_last(),
-    F.col("rating").asc_nulls_last(),
-    F.col("rated_at").asc_nulls_last(),
-]
+def dedupe_order() -> list[F.Column]:
+    """Order that picks the kept copy of an event: earliest received first."""
+    return [
+        F.col("received_at").asc_nulls_last(),
+        F.col("user_id").asc_nulls_last(),
+        F.col("movie_id").asc_nulls_last(),
+        F.col("action").asc_nulls_last(),
+        F.col("rating").asc_nulls_last(),
+        F.col("rated_at").asc_nulls_last(),
+    ]
 
 MERGED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "source", "event_id"]
 
@@ -46,7 +48,7 @@ def with_canonical_action(feed: DataFrame) -> DataFrame:
 
 def dedupe_feed(feed: DataFrame) -> DataFrame:
     """One row per event_id, the earliest-received copy, action canonical."""
-    return first_per_key(with_canonical_action(feed), ["event_id"], DEDUPE_ORDER) \
+    return first_per_key(with_canonical_action(feed), ["event_id"], dedupe_order()) \
         .select(*FEED_COLUMNS)
 
 
@@ -88,12 +90,14 @@ def merge_candidates(base: DataFrame, events: DataFrame) -> DataFrame:
     return base_rows.unionByName(feed_rows)
 
 
-MERGE_ORDER = [
-    F.col("rated_at").desc_nulls_last(),
-    F.col("source").desc(),          # 'feed' before 'base'
-    F.col("received_at").desc_nulls_last(),
-    F.col("event_id").desc_nulls_last(),
-]
+def merge_order() -> list[F.Column]:
+    """Order that picks a pair's winner; 'feed' sorts before 'base' descending."""
+    return [
+        F.col("rated_at").desc_nulls_last(),
+        F.col("source").desc(),
+        F.col("received_at").desc_nulls_last(),
+        F.col("event_id").desc_nulls_last(),
+    ]
 
 
 def apply_feed(base: DataFrame, events: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def apply_feed(base: DataFrame, events: DataFrame) -> DataFrame:
         candidates = base_rows.unionByName(feed_rows)
     else:
         candidates = merge_candidates(base, valid_events(events))
-    winners = first_per_key(candidates, KEY, MERGE_ORDER)
+    winners = first_per_key(candidates, KEY, merge_order())
     return winners.filter(~F.col("is_delete")).select(*MERGED_COLUMNS)
 
 

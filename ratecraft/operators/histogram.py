@@ -75,4 +75,5 @@ def histogram(values: DataFrame, column: str, bins: int = DEFAULT_BINS,
     # The grid has ``bins`` rows: a proven-small side.
     return (F.broadcast(grid).join(counts, "bin", "left")
             .select("bin", to_scale(lo).alias("lo"), to_scale(hi).alias("hi"),
-                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+            .orderBy("bin"))

@@ -20,14 +20,15 @@ from ratecraft.sources.schema import RATING_COLUMNS
 
 KEY = ["user_id", "movie_id"]
 
-# Total order that picks the kept row among valid rows of one pair.
-KEEP_ORDER = [
-    F.col("rated_at").desc_nulls_last(),
-    F.col("rating").desc(),
-    F.col("x").asc(),
-    F.col("title").asc_nulls_last(),
-    F.col("genres").asc_nulls_last(),
-]
+def keep_order() -> list[F.Column]:
+    """Total order that picks the kept row among valid rows of one pair."""
+    return [
+        F.col("rated_at").desc_nulls_last(),
+        F.col("rating").desc(),
+        F.col("x").asc(),
+        F.col("title").asc_nulls_last(),
+        F.col("genres").asc_nulls_last(),
+    ]
 
 QUARANTINE_COLUMNS = ["source", "x", "user_id", "movie_id", "rating", "rated_at", "reason"]
 
@@ -94,7 +95,7 @@ FROM h WHERE NOT warm
 def clean_ratings(raw: DataFrame) -> DataFrame:
     """One valid row per (user_id, movie_id) of a raw export (M or H0)."""
     valid = raw.filter(is_valid_rating("rating"))
-    return first_per_key(valid, KEY, KEEP_ORDER).select(*RATING_COLUMNS)
+    return first_per_key(valid, KEY, keep_order()).select(*RATING_COLUMNS)
 
 
 def quarantine(raw: DataFrame, source: str) -> DataFrame:

@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions import first_per_key
 from ratecraft.operators.feed import (
-    DEDUPE_ORDER,
     LATE_AFTER_SECONDS,
     KEY,
     MERGED_COLUMNS,
     apply_feed,
+    dedupe_order,
     is_valid_event,
     with_canonical_action,
 )
@@ -164,7 +164,7 @@ class FeedStreamJob:
         ids = copies.select("event_id").distinct()
         stored = self.events().filter(F.col("bucket").isin(buckets))
         before = stored.join(ids, "event_id", "left_semi")
-        kept = first_per_key(before.unionByName(copies), ["event_id"], DEDUPE_ORDER)
+        kept = first_per_key(before.unionByName(copies), ["event_id"], dedupe_order())
         # Keys whose derived rows may change: those of the old and new kept
         # copies. Materialized before the events table is replaced.
         changed = (before.unionByName(kept)
