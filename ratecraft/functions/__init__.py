@@ -7,6 +7,7 @@ from ratecraft.functions.columns import (
     rejection_reason,
     round9,
     tidy,
+    valid_rating_filter,
 )
 from ratecraft.functions.ranking import dense_index, first_per_key, global_position
 
@@ -20,4 +21,5 @@ __all__ = [
     "rejection_reason",
     "round9",
     "tidy",
+    "valid_rating_filter",
 ]

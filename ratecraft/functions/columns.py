@@ -27,6 +27,13 @@ def is_valid_rating(rating: str | Column = "rating") -> Column:
         F.lit(False))
 
 
+def valid_rating_filter(rating: str | Column = "rating") -> Column:
+    """``is_valid_rating`` for filters: null counts as false there, and the
+    plain range comparisons are pushed down to the Parquet scan."""
+    r = _col(rating)
+    return r.isNotNull() & (r >= MIN_RATING) & (r <= MAX_RATING) & (r * 2 == F.floor(r * 2))
+
+
 def rejection_reason(rating: str | Column = "rating") -> Column:
     """Why a rating fails validation, or null when it is valid."""
     r = _col(rating)

@@ -15,7 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions import first_per_key, is_valid_rating, rejection_reason
+from ratecraft.functions import (
+    first_per_key,
+    is_valid_rating,
+    rejection_reason,
+    valid_rating_filter,
+)
 from ratecraft.sources.schema import RATING_COLUMNS
 
 KEY = ["user_id", "movie_id"]
@@ -94,7 +99,7 @@ FROM h WHERE NOT warm
 
 def clean_ratings(raw: DataFrame) -> DataFrame:
     """One valid row per (user_id, movie_id) of a raw export (M or H0)."""
-    valid = raw.filter(is_valid_rating("rating"))
+    valid = raw.filter(valid_rating_filter("rating"))
     return first_per_key(valid, KEY, keep_order()).select(*RATING_COLUMNS)
 
 

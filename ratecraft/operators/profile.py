@@ -110,43 +110,59 @@ def user_rating_levels(m: DataFrame) -> DataFrame:
     return m.select("user_id", "rating").distinct()
 
 
-# The histograms the report charts, by name: (values, column, log10 scale).
-def chart_values(train: DataFrame, mu: float) -> dict[str, tuple[DataFrame, str, bool]]:
-    return {
-        "user_activity_histogram": (user_activity(train), "n", True),
-        "item_popularity_histogram": (item_popularity(train), "n", True),
-        "user_mean_histogram": (user_mean_rating(train), "mean_rating", False),
-        "item_mean_histogram": (item_mean_rating(train), "mean_rating", False),
-        "item_deviation_histogram": (item_deviation(train, mu), "b_i", False),
-        "user_deviation_histogram": (user_deviation(train, mu), "b_u", False),
-    }
+def user_profile(train: DataFrame, mu: float) -> DataFrame:
+    """Per user in one aggregation: ``n``, ``mean_rating`` and the raw offset ``b_u``."""
+    return train.groupBy("user_id").agg(
+        F.count("*").alias("n"), F.avg("rating").alias("mean_rating"),
+        F.avg(F.col("rating") - F.lit(mu)).alias("b_u"))
+
+
+def movie_profile(train: DataFrame, mu: float) -> DataFrame:
+    """Per movie in one aggregation: ``n``, ``mean_rating`` and the offset ``b_i``."""
+    return train.groupBy("movie_id").agg(
+        F.count("*").alias("n"), F.avg("rating").alias("mean_rating"),
+        F.avg(F.col("rating") - F.lit(mu)).alias("b_i"))
+
+
+# The histograms the report charts: name -> (profile side, column, log10 scale).
+CHARTS = {
+    "user_activity_histogram": ("user", "n", True),
+    "item_popularity_histogram": ("movie", "n", True),
+    "user_mean_histogram": ("user", "mean_rating", False),
+    "item_mean_histogram": ("movie", "mean_rating", False),
+    "item_deviation_histogram": ("movie", "b_i", False),
+    "user_deviation_histogram": ("user", "b_u", False),
+}
 
 
-def chart(train: DataFrame, mu: float, name: str) -> DataFrame:
-    values, column, log10 = chart_values(train, mu)[name]
-    return histogram(values, column, log10=log10)
+def chart_from_profiles(users: DataFrame, movies: DataFrame, name: str) -> DataFrame:
+    side, column, log10 = CHARTS[name]
+    return histogram(users if side == "user" else movies, column, log10=log10)
 
 
-def profile_charts(train: DataFrame, mu: float) -> DataFrame:
-    """The rating distribution and the six histograms as one long table.
+def chart(train: DataFrame, mu: float, name: str) -> DataFrame:
+    """One named histogram straight from train."""
+    side, column, log10 = CHARTS[name]
+    profile_table = user_profile(train, mu) if side == "user" else movie_profile(train, mu)
+    return histogram(profile_table, column, log10=log10)
 
-    For the distribution, bin is the rank of the rating value (the
-    distribution has one row per star value, a bounded table) and lo = hi
-    = the rating.
-    """
+
+def distribution_chart(dist: DataFrame) -> DataFrame:
+    """The rating distribution in chart form: bin is the rank of the rating
+    value (one row per star value, a bounded table) and lo = hi = the rating."""
     from pyspark.sql import Window
 
-    dist = rating_distribution(train)
-    ranked = dist.select(
+    return dist.select(
         F.lit("rating_distribution").alias("chart"),
         F.row_number().over(Window.orderBy("rating")).cast("int").alias("bin"),
         F.col("rating").alias("lo"), F.col("rating").alias("hi"), "n")
-    parts = [ranked]
-    for name in chart_values(train, mu):
-        parts.append(chart(train, mu, name).select(F.lit(name).alias("chart"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+
+
+def long_chart_table(dist: DataFrame, charts: dict[str, DataFrame]) -> DataFrame:
+    """The distribution and the named histograms stacked, tagged by ``chart``."""
+    out = distribution_chart(dist)
+    for name, table in charts.items():
+        out = out.unionByName(table.select(F.lit(name).alias("chart"), "bin", "lo", "hi", "n"))
     return out
 
 
@@ -213,3 +229,11 @@ USER_MEAN_HISTOGRAM_SQL = chart_sql("user_mean_histogram")
 ITEM_MEAN_HISTOGRAM_SQL = chart_sql("item_mean_histogram")
 ITEM_DEVIATION_HISTOGRAM_SQL = chart_sql("item_deviation_histogram")
 USER_DEVIATION_HISTOGRAM_SQL = chart_sql("user_deviation_histogram")
+
+PROFILE_REPORT_SQL = (
+    "WITH " + SPLIT_CTE + """
+SELECT 'rating_distribution' AS chart, CAST(row_number() OVER (ORDER BY rating) AS INTEGER) AS bin,
+       rating AS lo, rating AS hi, count(*) AS n
+FROM train GROUP BY rating"""
+    + "".join(f"\nUNION ALL\nSELECT '{name}' AS chart, * FROM ({chart_sql(name)})"
+              for name in _CHART_SOURCES))

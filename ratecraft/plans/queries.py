@@ -171,9 +171,15 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = d.ws
     ws.write(profile.summary_stats(d.train, d.m), "summary_stats")
     ws.write(profile.rating_distribution(d.train), "rating_distribution")
-    for name in profile.chart_values(d.train, d.mu_train):
-        ws.write(profile.chart(d.train, d.mu_train, name), f"charts/{name}")
-    return profile.profile_charts(d.train, d.mu_train)
+    # One aggregation per side feeds all six charts.
+    ws.write(profile.user_profile(d.train, d.mu_train), "user_profile")
+    ws.write(profile.movie_profile(d.train, d.mu_train), "movie_profile")
+    users, movies = ws.read("user_profile"), ws.read("movie_profile")
+    charts = {}
+    for name in profile.CHARTS:
+        ws.write(profile.chart_from_profiles(users, movies, name), f"charts/{name}")
+        charts[name] = ws.read(f"charts/{name}")
+    return profile.long_chart_table(ws.read("rating_distribution"), charts)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ REFERENCE_SQL: dict[str, str] = {
     "item_deviation_histogram": profile.ITEM_DEVIATION_HISTOGRAM_SQL,
     "user_deviation_histogram": profile.USER_DEVIATION_HISTOGRAM_SQL,
     "preview": profile.PREVIEW_SQL,
+    "profile_report": profile.PROFILE_REPORT_SQL,
     "item_rating_levels": profile.ITEM_RATING_LEVELS_SQL,
     "user_rating_levels": profile.USER_RATING_LEVELS_SQL,
     "attach_group_sizes": profile.ATTACH_GROUP_SIZES_SQL,
