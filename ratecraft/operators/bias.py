@@ -17,6 +17,8 @@ keeps a sort-merge join whose skewed partitions (the hot movie) it splits.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,6 +99,44 @@ def fit_regularized(train: DataFrame, mu: float, l_item: float = DEFAULT_ITEM_PE
     return b_i, b_u
 
 
+COLD_START_POLICIES = ("null", "drop", "fallback")
+
+
+@dataclass
+class BiasModel:
+    """A fitted additive bias model: mu, movie effects and user effects.
+
+    ``predict`` scores rows carrying ``user_id``, ``movie_id`` and ``rating``.
+    Rows whose movie or user has no effect follow ``cold_start``: 'null'
+    leaves the prediction null (so a strict RMSE is null too), 'drop'
+    removes the row, and 'fallback' counts a missing effect as 0 and marks
+    the row ``cold``.
+    """
+    mu: float
+    movie_effects: DataFrame
+    user_effects: DataFrame
+    l_item: float = 0.0
+    l_user: float = 0.0
+
+    @classmethod
+    def fit(cls, train: DataFrame, l_item: float = DEFAULT_ITEM_PENALTY,
+            l_user: float = DEFAULT_USER_PENALTY, mu: float | None = None) -> "BiasModel":
+        if mu is None:
+            mu = float(train.agg(F.avg("rating")).first()[0])
+        b_i, b_u = fit_regularized(train, mu, l_item, l_user)
+        return cls(mu, b_i, b_u, l_item, l_user)
+
+    def predict(self, rows: DataFrame, cold_start: str = "null") -> DataFrame:
+        if cold_start not in COLD_START_POLICIES:
+            raise ValueError(f"cold_start must be one of {COLD_START_POLICIES}")
+        if cold_start == "fallback":
+            return predict_with_fallback(rows, self.mu, self.movie_effects, self.user_effects)
+        scored = predict_item_user(rows, self.mu, self.movie_effects, self.user_effects)
+        if cold_start == "drop":
+            scored = scored.filter(F.col("prediction").isNotNull())
+        return scored
+
+
 def top_item_effects(movie_effects: DataFrame, levels: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` rows of movie effects joined to every (title, rating) level.
 
@@ -193,8 +233,10 @@ def top_unseen_by_effect(users: DataFrame, movies: DataFrame, rated: DataFrame,
                                                        F.lit(max(size - 1, 0)).cast("bigint")))
                                   .alias("_pos"))
                  .join(head, "_pos"))
-        unseen = pairs.join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"],
-                            "left_anti")
+        # Only rated pairs of the window's movies can remove a candidate.
+        in_window = rated.select("user_id", "movie_id").join(
+            head.select("movie_id"), "movie_id", "left_semi")
+        unseen = pairs.join(in_window, ["user_id", "movie_id"], "left_anti")
         w = Window.partitionBy("user_id").orderBy("_pos")
         top = (unseen.withColumn("rank", F.row_number().over(w))
                .filter(F.col("rank") <= k)

@@ -149,10 +149,12 @@ class FeedStreamJob:
         _delete(self.spark, staging)
 
     def _initialize(self) -> None:
+        """Seed the current ratings with the base table on the first start."""
         if CURRENT_RATINGS in self.derived and not self.ws.exists(self.table(CURRENT_RATINGS)):
             start = apply_feed(self.base, self.spark.createDataFrame([], FEED_SCHEMA))
-            self._replace(CURRENT_RATINGS,
-                          start.withColumn("bucket", bucket_of(KEY, self.buckets)))
+            (start.withColumn("bucket", bucket_of(KEY, self.buckets))
+             .write.mode("overwrite").partitionBy("bucket")
+             .parquet(self.ws.path(self.table(CURRENT_RATINGS))))
 
     # One micro-batch.
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -154,3 +154,15 @@ def test_histogram_counts_add_up_and_keep_empty_bins(spark):
     rows = histogram.histogram(df, "v").collect()
     assert len(rows) == 30 and sum(r.n for r in rows) == 7
     assert rows[-1].n == 2 and rows[0].n == 1
+
+
+def test_bias_model_cold_start_policies(spark, frames):
+    train, _ = frames
+    model = bias.BiasModel.fit(train, 1.0, 2.0)
+    rows = spark.createDataFrame(TEST + [(9, 10, 4.0)], SCHEMA)
+    assert model.predict(rows, "null").filter("prediction IS NULL").count() == 1
+    assert model.predict(rows, "drop").count() == 3
+    fallback = {(r.user_id, r.movie_id): r for r in model.predict(rows, "fallback").collect()}
+    assert fallback[(9, 10)].cold and _close(fallback[(9, 10)].prediction, Fr(7, 2) + Fr(3, 8))
+    with pytest.raises(ValueError):
+        model.predict(rows, "zero")
