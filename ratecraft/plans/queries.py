@@ -332,8 +332,9 @@ def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw exports to both leaderboards, writing every side table on the way."""
     d = _data(spark, data_dir)
     profile_report(spark, data_dir).count()
-    run_bias_model_job(d.ws, d.train, d.test, d.mu_train)
-    test_board = bias_leaderboard(spark, d.train, d.test, d.mu_train)
+    tuned = tune_penalties(d.train, d.test, d.mu_train)
+    run_bias_model_job(d.ws, d.train, d.test, d.mu_train, tuned=tuned)
+    test_board = bias_leaderboard(spark, d.train, d.test, d.mu_train, tuned)
     d.ws.write(test_board, "leaderboard")
     final_board = final_leaderboard(spark, d.m, d.v, d.mu_m)
     d.ws.write(final_board, "final_leaderboard")
