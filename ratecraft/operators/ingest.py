@@ -12,7 +12,7 @@ the package. H carries ``warm``: its user and its movie both occur in M.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions import (
@@ -178,3 +178,32 @@ def cold_holdout_rows(m: DataFrame, h_clean: DataFrame) -> DataFrame:
     return (mark_warm(h_clean.select(*KEY, "rating"), m)
             .filter(~F.col("warm"))
             .select(*KEY, "rating", "cold_user", "cold_movie"))
+
+
+def movie_title_variants(raw: DataFrame) -> DataFrame:
+    """Stored title spellings of movies that carry more than one.
+
+    One row per (movie_id, title) of such a movie, over all raw rows, with
+    ``n_rows`` and ``canonical``: the spelling most rows carry (ties go to
+    the smaller title, nulls last). Spellings are first counted per
+    (movie_id, title) with map-side combine, so the per-movie step only sees
+    a movie's distinct spellings, however many rows the movie has.
+    """
+    spellings = raw.groupBy("movie_id", "title").agg(F.count("*").alias("n_rows"))
+    per_movie = Window.partitionBy("movie_id")
+    ranked = Window.partitionBy("movie_id").orderBy(
+        F.col("n_rows").desc(), F.col("title").asc_nulls_last())
+    return (spellings
+            .withColumn("_variants", F.count("*").over(per_movie))
+            .filter(F.col("_variants") > 1)
+            .withColumn("canonical", F.row_number().over(ranked) == 1)
+            .select("movie_id", "title", "n_rows", "canonical"))
+
+
+MOVIE_TITLE_VARIANTS_SQL = """
+WITH s AS (SELECT movie_id, title, count(*) AS n_rows FROM modelling_ratings GROUP BY 1, 2),
+v AS (SELECT *, count(*) OVER (PARTITION BY movie_id) AS k,
+             row_number() OVER (PARTITION BY movie_id ORDER BY n_rows DESC, title NULLS LAST) AS r
+      FROM s)
+SELECT movie_id, title, n_rows, r = 1 AS canonical FROM v WHERE k > 1
+"""

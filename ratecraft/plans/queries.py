@@ -67,6 +67,11 @@ def duplicate_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.duplicate_rating_pairs(_data(spark, data_dir).raw_modelling())
 
 
+def movie_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies whose raw rows carry several title spellings, with each spelling's count."""
+    return ingest.movie_title_variants(_data(spark, data_dir).raw_modelling())
+
+
 def holdout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return ingest.holdout_overlap(d.m, d.h)

@@ -12,6 +12,7 @@ REFERENCE_SQL: dict[str, str] = {
     "rating_quarantine": ingest.RATING_QUARANTINE_SQL,
     "duplicate_rating_pairs": ingest.DUPLICATE_RATING_PAIRS_SQL,
     "holdout_overlap": ingest.HOLDOUT_OVERLAP_SQL,
+    "movie_title_variants": ingest.MOVIE_TITLE_VARIANTS_SQL,
     "cold_holdout_rows": ingest.COLD_HOLDOUT_ROWS_SQL,
     "holdout_split": split.HOLDOUT_SPLIT_SQL,
     "warm_start_filter": split.WARM_START_FILTER_SQL,
