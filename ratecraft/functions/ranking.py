@@ -68,4 +68,7 @@ def dense_index(ids: DataFrame, col: str, out: str,
     """
     distinct = ids.select(col).distinct()
     placed = global_position(distinct, [F.col(col).asc()], out, ids_per_partition)
+    n = placed.count()
+    if n > 2**31 - 1:
+        raise ValueError(f"{n} distinct values of {col} do not fit a 32-bit index")
     return placed.select(col, F.col(out).cast("int").alias(out))

@@ -447,9 +447,10 @@ def mf_tune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Grid the registered factor queries search: every rank, three penalties
-# and three folds, which keeps a search to 27 short fits.
+# around the best one on this kind of sparse data, and three folds, which
+# keeps a search to 27 short fits.
 TUNE_RANKS = factorization.TUNE_RANKS
-TUNE_REGS = (0.05, 0.1, 0.2)
+TUNE_REGS = (0.1, 0.2, 0.3)
 TUNE_FOLDS = 3
 
 
