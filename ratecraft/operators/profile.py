@@ -72,27 +72,44 @@ def _weighted_group_size() -> F.Column:
     return F.bround(F.sum(n * n) / F.sum(n))
 
 
+def summary_from_tables(users: DataFrame, movies: DataFrame, dist: DataFrame,
+                        n_ratings: DataFrame) -> DataFrame:
+    """The summary row from small tables: per-user and per-movie counts ``n``,
+    the rating distribution ``(rating, n)`` and a one-row ``n_ratings``.
+
+    Ratings are half steps, so the sums of n*r and n*r^2 are exact in double
+    precision and give the mean and the sample spread without another pass
+    over the rows.
+    """
+    n = F.col("n").cast("double")
+    r = F.col("rating")
+    spread = dist.agg(
+        F.sum(n).alias("_n"), F.sum(n * r).alias("_s1"), F.sum(n * r * r).alias("_s2"),
+        F.max(r).alias("max_rating"), F.min(r).alias("min_rating"))
+    spread = spread.select(
+        (F.col("_s1") / F.col("_n")).alias("avg_rating"),
+        F.sqrt(F.try_divide(F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_n"),
+                            F.col("_n") - 1)).alias("sd_rating"),
+        "max_rating", "min_rating")
+    per_movie = movies.agg(F.count("*").alias("n_movies"),
+                           _weighted_group_size().cast("bigint").alias("weighted_n_per_movie"))
+    per_user = users.agg(F.count("*").alias("n_users"),
+                         _weighted_group_size().cast("bigint").alias("weighted_n_per_user"))
+    return (per_user.crossJoin(per_movie).crossJoin(n_ratings).crossJoin(spread)
+            .select("n_users", "n_movies", "n_ratings", "avg_rating", "sd_rating",
+                    "max_rating", "min_rating", "weighted_n_per_movie", "weighted_n_per_user"))
+
+
 def summary_stats(train: DataFrame, m: DataFrame) -> DataFrame:
     """One row of train statistics, with M's row count as n_ratings.
 
     The weighted group sizes are the mean over rows of their group's size,
-    sum(n^2) / sum(n), rounded half to even. All parts are one-row
-    aggregates, so combining them is a join of single rows.
+    sum(n^2) / sum(n), rounded half to even. Every part is an aggregate of a
+    per-key table, and combining them is a join of single rows.
     """
-    movies = item_popularity(train).agg(
-        F.count("*").alias("n_movies"),
-        _weighted_group_size().cast("bigint").alias("weighted_n_per_movie"))
-    users = user_activity(train).agg(
-        F.count("*").alias("n_users"),
-        _weighted_group_size().cast("bigint").alias("weighted_n_per_user"))
-    ratings = train.agg(F.avg("rating").alias("avg_rating"),
-                        F.stddev_samp("rating").alias("sd_rating"),
-                        F.max("rating").alias("max_rating"),
-                        F.min("rating").alias("min_rating"))
-    total = m.agg(F.count("*").alias("n_ratings"))
-    return (users.crossJoin(movies).crossJoin(total).crossJoin(ratings)
-            .select("n_users", "n_movies", "n_ratings", "avg_rating", "sd_rating",
-                    "max_rating", "min_rating", "weighted_n_per_movie", "weighted_n_per_user"))
+    return summary_from_tables(user_activity(train), item_popularity(train),
+                               rating_distribution(train),
+                               m.agg(F.count("*").alias("n_ratings")))
 
 
 def preview(train: DataFrame, n: int = 6) -> DataFrame:

@@ -174,12 +174,15 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     chart data as one long table."""
     d = _data(spark, data_dir)
     ws = d.ws
-    ws.write(profile.summary_stats(d.train, d.m), "summary_stats")
+    # Three passes over train: the distribution and one aggregation per side,
+    # which feed the summary and all six charts.
     ws.write(profile.rating_distribution(d.train), "rating_distribution")
-    # One aggregation per side feeds all six charts.
     ws.write(profile.user_profile(d.train, d.mu_train), "user_profile")
     ws.write(profile.movie_profile(d.train, d.mu_train), "movie_profile")
     users, movies = ws.read("user_profile"), ws.read("movie_profile")
+    ws.write(profile.summary_from_tables(users, movies, ws.read("rating_distribution"),
+                                         d.m.agg(F.count("*").alias("n_ratings"))),
+             "summary_stats")
     charts = {}
     for name in profile.CHARTS:
         ws.write(profile.chart_from_profiles(users, movies, name), f"charts/{name}")

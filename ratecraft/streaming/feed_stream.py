@@ -83,6 +83,11 @@ def item_stats(events: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received_at"))
 
 
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def on_time(late_after: int = LATE_AFTER_SECONDS) -> F.Column:
     return (F.unix_seconds("received_at") - F.unix_seconds("rated_at")) <= late_after
 
@@ -90,7 +95,7 @@ def on_time(late_after: int = LATE_AFTER_SECONDS) -> F.Column:
 def daily_counts(events: DataFrame) -> DataFrame:
     """Per UTC day of ``rated_at``: on-time rate and delete events."""
     timely = events.filter(on_time())
-    return timely.groupBy(F.to_date("rated_at").alias("day")).agg(
+    return timely.groupBy(utc_day("rated_at").alias("day")).agg(
         F.sum(F.when(F.col("action") == "rate", 1).otherwise(0)).cast("bigint").alias("n_rate"),
         F.sum(F.when(F.col("action") == "delete", 1).otherwise(0)).cast("bigint")
         .alias("n_delete"))
@@ -206,8 +211,8 @@ class FeedStreamJob:
 
     def _update_daily(self, changed: DataFrame, events: DataFrame) -> None:
         days = changed.filter(F.col("rated_at").isNotNull()) \
-            .select(F.to_date("rated_at").alias("day")).distinct()
-        dated = events.withColumn("day", F.to_date("rated_at"))
+            .select(utc_day("rated_at").alias("day")).distinct()
+        dated = events.withColumn("day", utc_day("rated_at"))
         fresh = daily_counts(dated.join(days, "day", "left_semi").drop("day"))
         if self.ws.exists(self.table(DAILY_COUNTS)):
             old = self.ws.read(self.table(DAILY_COUNTS)).join(days, "day", "left_anti")
