@@ -6,7 +6,6 @@ from ratecraft.functions.columns import (
     is_valid_rating,
     rejection_reason,
     round9,
-    tidy,
     valid_rating_filter,
 )
 from ratecraft.functions.ranking import dense_index, first_per_key, global_position
@@ -20,6 +19,5 @@ __all__ = [
     "is_valid_rating",
     "rejection_reason",
     "round9",
-    "tidy",
     "valid_rating_filter",
 ]

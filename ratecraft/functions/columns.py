@@ -61,8 +61,3 @@ def canonical_action(action: str | Column = "action") -> Column:
 def round9(c: str | Column) -> Column:
     """Round to 9 decimals before comparing or sorting computed doubles."""
     return F.round(_col(c), 9)
-
-
-def tidy(c: str | Column, scale: int = 6) -> Column:
-    """Round for presentation and turn negative zero into zero."""
-    return F.round(_col(c), scale) + F.lit(0.0)

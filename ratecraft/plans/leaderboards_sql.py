@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for scores and leaderboards over the raw tables."""
 
-from ratecraft.operators.bias import BIAS_BODY, BIAS_CTE
+from ratecraft.operators.bias import BIAS_BODY
 from ratecraft.operators.ingest import CLEAN_RATINGS_CTE
 from ratecraft.operators.split import SPLIT_CTE
 from ratecraft.operators.tuning import TUNING_BODY

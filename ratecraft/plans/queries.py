@@ -461,7 +461,7 @@ def factor_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     run = factor_jobs.run_factor_job(spark, d.ws, d.train, d.test, ranks=TUNE_RANKS,
                                      regs=TUNE_REGS, folds=TUNE_FOLDS)
-    return factor_jobs.lit_row(spark, run)
+    return factor_jobs.factor_job_row(spark, run)
 
 
 def model_leaderboard_with_mf(spark: SparkSession, data_dir: str) -> DataFrame:
