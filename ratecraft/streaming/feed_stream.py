@@ -18,7 +18,9 @@ Tables are partitioned by a hash bucket of their key. A batch writes the new
 content of the buckets it touched to a staging folder and then replaces
 exactly those partitions (dynamic partition overwrite), so the cost per
 batch follows the touched buckets, and a batch replayed after a failure
-rewrites the same content. Progress lives in the stream's checkpoint, so a
+rewrites the same content. Every rewritten bucket also holds one marker row
+with a null key, so a bucket whose rows all went away is still replaced;
+readers skip the markers. Progress lives in the stream's checkpoint, so a
 restart neither loses nor repeats a batch's effect.
 """
 
@@ -131,24 +133,36 @@ class FeedStreamJob:
     def events(self) -> DataFrame:
         """All kept copies so far, valid or not, with the action canonical."""
         if self.ws.exists(self.table("events")):
-            return self.ws.read(self.table("events"))
+            return self._stored("events", "event_id")
         return self.spark.createDataFrame([], FEED_SCHEMA).withColumn(
             "bucket", F.lit(None).cast("int"))
 
+    def _stored(self, what: str, key: str) -> DataFrame:
+        """A bucketed table without its marker rows."""
+        return self.ws.read(self.table(what)).filter(F.col(key).isNotNull())
+
     def valid_events(self) -> DataFrame:
         return self.events().filter(is_valid_event()).select(*FEED_COLUMNS)
 
     def read(self, what: str) -> DataFrame:
-        return self.ws.read(self.table(what)).drop("bucket")
+        key = {CURRENT_RATINGS: "user_id", ITEM_STATS: "movie_id"}.get(what)
+        table = self._stored(what, key) if key else self.ws.read(self.table(what))
+        return table.drop("bucket")
+
+    def _replace(self, what: str, content: DataFrame, buckets: list[int] | None = None) -> None:
+        """Stage ``content`` and swap it in for the ``buckets`` it replaces.
 
-    def _replace(self, what: str, content: DataFrame, partitioned: bool = True) -> None:
-        """Stage ``content`` and swap it in for the partitions it holds."""
+        Without ``buckets`` the table is not partitioned and is replaced whole.
+        """
         staging = self.ws.path(f"{self.name}/_staging/{what}-{uuid.uuid4().hex}")
+        if buckets is not None:
+            markers = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
+            content = content.unionByName(markers, allowMissingColumns=True)
         content.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)
         target = self.ws.path(self.table(what))
         writer = staged.write.mode("overwrite")
-        if partitioned:
+        if buckets is not None:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
         writer.parquet(target)
         _delete(self.spark, staging)
@@ -177,7 +191,7 @@ class FeedStreamJob:
         changed = (before.unionByName(kept)
                    .select("event_id", *KEY, "rated_at").checkpoint())
         untouched = stored.join(ids, "event_id", "left_anti")
-        self._replace("events", untouched.unionByName(kept))
+        self._replace("events", untouched.unionByName(kept), buckets)
         events = self.valid_events()
         if CURRENT_RATINGS in self.derived:
             self._update_current(changed, events)
@@ -197,10 +211,10 @@ class FeedStreamJob:
                        key: list[str]) -> None:
         touched = [r[0] for r in keys.select(bucket_of(key, self.buckets)).distinct().collect()]
         if self.ws.exists(self.table(what)):
-            old = (self.ws.read(self.table(what)).filter(F.col("bucket").isin(touched))
+            old = (self._stored(what, key[0]).filter(F.col("bucket").isin(touched))
                    .join(keys, key, "left_anti"))
             fresh = old.unionByName(fresh.select(*old.columns))
-        self._replace(what, fresh)
+        self._replace(what, fresh, touched)
 
     def _update_current(self, changed: DataFrame, events: DataFrame) -> None:
         pairs = changed.select(*KEY).distinct()
@@ -218,7 +232,7 @@ class FeedStreamJob:
             old = self.ws.read(self.table(DAILY_COUNTS)).join(days, "day", "left_anti")
             fresh = old.unionByName(fresh)
         # One row per day: a small table, replaced whole.
-        self._replace(DAILY_COUNTS, fresh, partitioned=False)
+        self._replace(DAILY_COUNTS, fresh)
 
     def run(self, source: DataFrame, available_now: bool = True, timeout: float | None = None):
         """Start the stream; with ``available_now`` process what is there and stop."""

@@ -129,3 +129,17 @@ def test_streams_match_batch_across_batches_and_restarts(spark, sf0001):
                                               "last_received_at")) == rows(item_stats(valid))
     assert rows(again.read(DAILY_COUNTS).select("day", "n_rate", "n_delete")) == \
         rows(daily_counts(valid))
+
+
+def test_stream_clears_a_bucket_whose_rows_all_go(spark):
+    # Made-up: one base rating that the feed deletes, in a table of many buckets.
+    base = spark.createDataFrame([(1, 10, 3.0, D(2010, 1, 1))], BASE_SCHEMA)
+    folder = tempfile.mkdtemp(prefix="ratecraft-one-")
+    spark.createDataFrame([(1, 1, 10, "delete", None, D(2012, 1, 1), D(2012, 1, 1))],
+                          FEED_SCHEMA).write.parquet(os.path.join(folder, "feed"))
+    ws = Workspace(spark, folder, root=tempfile.mkdtemp(prefix="ratecraft-ws-"))
+    job = FeedStreamJob(ws, "s", [CURRENT_RATINGS, ITEM_STATS], base=base, buckets=64)
+    job.run(feed_stream(spark, os.path.join(folder, "feed")))
+    assert current_ratings(job).count() == 0
+    stats = job.read(ITEM_STATS).collect()
+    assert [(r.movie_id, r.n_rate, r.n_delete) for r in stats] == [(10, 0, 1)]
