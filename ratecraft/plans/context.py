@@ -1,8 +1,8 @@
 """The clean tables every query starts from, built once per dataset.
 
 ``RatingData.of(spark, data_dir)`` runs the ingest and split jobs the first
-time a session asks for a data folder (or when its raw files change) and
-then serves the written tables: M (clean modelling ratings), H (clean
+time a session asks for a clean table of a data folder (or when its raw
+files change) and then serves the written tables: M (clean modelling ratings), H (clean
 holdout with ``warm``), V (its warm rows), train and test. Reading the
 written Parquet tables back gives later queries column pruning, filter
 pushdown and measured sizes, and cuts the lineage to the raw files.
@@ -25,7 +25,7 @@ MODELLING = "modelling_ratings"
 HOLDOUT = "holdout_ratings"
 FEED = "rating_feed"
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _instances: dict[tuple, "RatingData"] = {}
 
 
@@ -59,7 +59,6 @@ class RatingData:
             if inst is None:
                 inst = cls(spark, data_dir)
                 _instances[key] = inst
-        inst.build()
         return inst
 
     # Raw inputs, read with the declared schemas.
@@ -74,6 +73,8 @@ class RatingData:
 
     def build(self) -> None:
         """Write M, H, the quarantine, train and test (once per instance)."""
+        if self._built:
+            return
         with _lock:
             if self._built:
                 return
@@ -81,13 +82,17 @@ class RatingData:
             run_split(self)
             self._built = True
 
+    def _table(self, name: str) -> DataFrame:
+        self.build()
+        return self.ws.read(name)
+
     @property
     def m(self) -> DataFrame:
-        return self.ws.read("clean_ratings")
+        return self._table("clean_ratings")
 
     @property
     def h(self) -> DataFrame:
-        return self.ws.read("clean_holdout")
+        return self._table("clean_holdout")
 
     @property
     def v(self) -> DataFrame:
@@ -95,19 +100,19 @@ class RatingData:
 
     @property
     def quarantine(self) -> DataFrame:
-        return self.ws.read("quarantine")
+        return self._table("quarantine")
 
     @property
     def train(self) -> DataFrame:
-        return self.ws.read("train")
+        return self._table("train")
 
     @property
     def test(self) -> DataFrame:
-        return self.ws.read("test")
+        return self._table("test")
 
     @property
     def dropped(self) -> DataFrame:
-        return self.ws.read("dropped")
+        return self._table("dropped")
 
     @cached_property
     def mu_train(self) -> float:
@@ -133,7 +138,7 @@ def run_ingest(data: RatingData) -> None:
 def run_split(data: RatingData) -> None:
     """Split M into train and held-out rows; keep warm held-out rows as test."""
     ws = data.ws
-    parts = split.holdout_split(data.m)
+    parts = split.holdout_split(ws.read("clean_ratings"))
     ws.write(split.train_rows(parts), "train")
     train = ws.read("train")
     held = split.held_out_rows(parts).select("user_id", "movie_id", "rating")
