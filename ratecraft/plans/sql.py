@@ -3,7 +3,7 @@
 rating_feed). Each statement states what its query returns; the constants
 live beside the operators they describe."""
 
-from ratecraft.operators import bias, feed, ingest, profile, split, tuning
+from ratecraft.operators import bias, factorization, feed, ingest, profile, split, tuning
 from ratecraft.plans import feed_sql, leaderboards_sql
 
 REFERENCE_SQL: dict[str, str] = {
@@ -55,6 +55,7 @@ REFERENCE_SQL: dict[str, str] = {
     "apply_rating_feed": feed_sql.APPLY_RATING_FEED_SQL,
     "refresh_effects_after_feed": feed_sql.REFRESH_EFFECTS_AFTER_FEED_SQL,
     "bias_top_unseen_movies": feed_sql.BIAS_TOP_UNSEEN_MOVIES_SQL,
+    "rating_triples": "WITH " + split.SPLIT_CTE + factorization.RATING_TRIPLES_SQL_BODY,
     "stream_feed_ingest": feed_sql.STREAM_FEED_INGEST_SQL,
     "stream_feed_upsert": feed_sql.STREAM_FEED_UPSERT_SQL,
     "stream_item_feed_stats": feed_sql.STREAM_ITEM_FEED_STATS_SQL,
