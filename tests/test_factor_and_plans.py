@@ -86,3 +86,27 @@ def test_sweep_scans_do_not_grow_with_the_grid(data):
 def test_scans_prune_columns(data):
     plan = _plan(profile.item_popularity(data.train))
     assert "ReadSchema: struct<movie_id:bigint>" in plan
+
+
+def test_factor_top_unseen_matches_brute_force(spark, data):
+    t = factorization.rating_triples(data.train)
+    model = factorization.fit_factors(t.triples, rank=4, reg=0.2, max_iter=5)
+    rated = data.m.select("user_id", "movie_id")
+    got = factorization.top_unseen(model, t, rated, k=10).collect()
+    factors = factorization.factor_table(model, t).collect()
+    users = {r.id: r.factors for r in factors if r.side == "user"}
+    movies = {r.id: r.factors for r in factors if r.side == "movie"}
+    seen = {(r.user_id, r.movie_id) for r in rated.collect()}
+    by_user = {}
+    for r in got:
+        by_user.setdefault(r.user_id, []).append(r)
+    assert set(by_user) == set(users)
+    for u in list(users)[:25]:
+        scores = sorted(((sum(a * b for a, b in zip(users[u], f)), m)
+                         for m, f in movies.items() if (u, m) not in seen), reverse=True)
+        mine = sorted(by_user[u], key=lambda r: r.rank)
+        assert [r.rank for r in mine] == list(range(1, len(mine) + 1))
+        assert len(mine) == min(10, len(scores))
+        # Same scores as the brute force, up to float rounding of ties.
+        for r, (score, _) in zip(mine, scores):
+            assert math.isclose(r.prediction, score, rel_tol=1e-4, abs_tol=1e-4)
