@@ -110,3 +110,21 @@ def test_factor_top_unseen_matches_brute_force(spark, data):
         # Same scores as the brute force, up to float rounding of ties.
         for r, (score, _) in zip(mine, scores):
             assert math.isclose(r.prediction, score, rel_tol=1e-4, abs_tol=1e-4)
+
+
+def test_factor_job_tunes_trains_and_scores_consistently(spark, data):
+    from ratecraft.plans import factor_jobs
+
+    run = factor_jobs.run_factor_job(spark, data.ws, data.train, data.test, prefix="t_",
+                                     ranks=(4, 6), regs=(0.1, 0.3), folds=2)
+    candidates = data.ws.read("t_factor_tuning").collect()
+    assert len(candidates) == 4 and sum(r.best for r in candidates) == 1
+    best = min(candidates, key=lambda r: (round(r.cv_rmse, 9), r.rank, r.reg_param))
+    assert best.best and (run.rank, run.reg) == (best.rank, best.reg_param)
+    # The reported error is the error of the written factors on test.
+    written = data.ws.read("t_factors")
+    again = evaluation.rmse(factorization.predict_factors(data.test, written))
+    assert math.isclose(run.rmse, again, rel_tol=1e-9)
+    assert run.rmse < evaluation.constant_rmse(data.test, data.mu_train).first()[0]
+    rows = data.ws.read("t_factor_leaderboard_rows").collect()
+    assert [r.method for r in rows] == ["factor"]
