@@ -187,9 +187,15 @@ class FeedStreamJob:
         before = stored.join(ids, "event_id", "left_semi")
         kept = first_per_key(before.unionByName(copies), ["event_id"], dedupe_order())
         # Keys whose derived rows may change: those of the old and new kept
-        # copies. Materialized before the events table is replaced.
-        changed = (before.unionByName(kept)
-                   .select("event_id", *KEY, "rated_at").checkpoint())
+        # copies. They are written before the events table is replaced, so a
+        # replay of this batch after a failure in between still knows the
+        # keys of the copies the first attempt replaced.
+        changed_table = self.table(f"_changed/batch={batch_id}")
+        wrote_changed = not self.ws.exists(changed_table)
+        if wrote_changed:
+            self.ws.write(before.unionByName(kept).select("event_id", *KEY, "rated_at"),
+                          changed_table)
+        changed = self.ws.read(changed_table)
         untouched = stored.join(ids, "event_id", "left_anti")
         self._replace("events", untouched.unionByName(kept), buckets)
         events = self.valid_events()
@@ -199,6 +205,8 @@ class FeedStreamJob:
             self._update_keyed(ITEM_STATS, changed, events, ["movie_id"], item_stats)
         if DAILY_COUNTS in self.derived:
             self._update_daily(changed, events)
+        if wrote_changed:
+            _delete(self.spark, self.ws.path(changed_table))
 
     def _update_keyed(self, what: str, changed: DataFrame, events: DataFrame,
                       key: list[str], compute) -> None:
@@ -249,7 +257,7 @@ class FeedStreamJob:
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this job wrote in the same batch."""
+    """Remove a folder this job wrote earlier in the same batch."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -143,3 +143,19 @@ def test_stream_clears_a_bucket_whose_rows_all_go(spark):
     assert current_ratings(job).count() == 0
     stats = job.read(ITEM_STATS).collect()
     assert [(r.movie_id, r.n_rate, r.n_delete) for r in stats] == [(10, 0, 1)]
+
+
+def test_replaying_a_batch_changes_nothing(spark, events):
+    base = spark.createDataFrame(BASE, BASE_SCHEMA)
+    ws = Workspace(spark, "replay", root=tempfile.mkdtemp(prefix="ratecraft-ws-"))
+    job = FeedStreamJob(ws, "s", [CURRENT_RATINGS, ITEM_STATS, DAILY_COUNTS], base=base,
+                        buckets=8)
+    job._initialize()
+    job.process_batch(events.limit(5), 0)
+    job.process_batch(events, 1)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    first = [rows(current_ratings(job)), rows(job.read(ITEM_STATS)), rows(job.read(DAILY_COUNTS))]
+    job.process_batch(events, 1)
+    again = [rows(current_ratings(job)), rows(job.read(ITEM_STATS)), rows(job.read(DAILY_COUNTS))]
+    assert first == again
+    assert first[0] == rows(feed.apply_feed(base, feed.dedupe_feed(events)))
