@@ -28,7 +28,7 @@ from ratecraft.operators.split import SPLIT_CTE
 
 KEY = ["user_id", "movie_id"]
 
-# Penalties the reference analysis chose.
+# Default penalties for the movie and the user effect.
 DEFAULT_ITEM_PENALTY = 4.5
 DEFAULT_USER_PENALTY = 5.0
 

@@ -141,7 +141,7 @@ def movie_profile(train: DataFrame, mu: float) -> DataFrame:
         F.avg(F.col("rating") - F.lit(mu)).alias("b_i"))
 
 
-# The histograms the report charts: name -> (profile side, column, log10 scale).
+# The charted histograms: name -> (profile side, column, log10 scale).
 CHARTS = {
     "user_activity_histogram": ("user", "n", True),
     "item_popularity_histogram": ("movie", "n", True),
