@@ -128,3 +128,20 @@ def test_factor_job_tunes_trains_and_scores_consistently(spark, data):
     assert run.rmse < evaluation.constant_rmse(data.test, data.mu_train).first()[0]
     rows = data.ws.read("t_factor_leaderboard_rows").collect()
     assert [r.method for r in rows] == ["factor"]
+
+
+def test_group_sizes_avoid_windows_over_the_hot_movie(data):
+    # A window partitioned by movie would put all of the hot movie's rows in one task.
+    for df in (profile.attach_group_sizes(data.train), profile.summary_stats(data.train, data.m)):
+        plan = _plan(df)
+        assert "Window " not in plan and "Window(" not in plan
+        assert "HashAggregate" in plan
+
+
+def test_clean_table_dedupe_limits_before_the_shuffle(spark, data):
+    from ratecraft.operators import ingest
+
+    plan = _plan(ingest.clean_ratings(data.raw_modelling()))
+    before_exchange = plan.split("Exchange")[-1]
+    assert "WindowGroupLimit" in before_exchange
+    assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,0.5)" in plan
