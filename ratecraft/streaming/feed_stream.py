@@ -11,8 +11,11 @@ far) and, per batch:
    and keeps the least by the dedupe order -- the reduction is associative
    and idempotent, so any batching, order or replay gives the same table;
 2. recomputes the derived rows of every key the batch touched (the pairs,
-   movies or days of the old and new kept copies) from the events table,
-   and for the current ratings also from the base table M.
+   movies or days of the old and new kept copies) from the valid kept
+   events of those keys, and for the current ratings also from the base
+   table M. Each derived table has its own copy of the valid kept events,
+   partitioned by the same key bucket, so a batch reads only the buckets
+   it touches instead of every event seen so far.
 
 Tables are partitioned by a hash bucket of their key. A batch writes the new
 content of the buckets it touched to a staging folder and then replaces
@@ -185,57 +188,99 @@ class FeedStreamJob:
         ids = copies.select("event_id").distinct()
         stored = self.events().filter(F.col("bucket").isin(buckets))
         before = stored.join(ids, "event_id", "left_semi")
-        kept = first_per_key(before.unionByName(copies), ["event_id"], dedupe_order())
-        # Keys whose derived rows may change: those of the old and new kept
-        # copies. They are written before the events table is replaced, so a
-        # replay of this batch after a failure in between still knows the
-        # keys of the copies the first attempt replaced.
+        kept = first_per_key(before.select(*FEED_COLUMNS).unionByName(copies.select(*FEED_COLUMNS)),
+                             ["event_id"], dedupe_order()) \
+            .withColumn("bucket", bucket_of(["event_id"], self.buckets))
+        # The old and new kept copies of this batch's events decide which
+        # derived keys change. They are written before the events table is
+        # replaced, so a replay of this batch after a failure in between still
+        # knows the copies the first attempt replaced.
         changed_table = self.table(f"_changed/batch={batch_id}")
         wrote_changed = not self.ws.exists(changed_table)
         if wrote_changed:
-            self.ws.write(before.unionByName(kept).select("event_id", *KEY, "rated_at"),
+            self.ws.write(before.select(*FEED_COLUMNS, F.lit(False).alias("is_new"))
+                          .unionByName(kept.select(*FEED_COLUMNS, F.lit(True).alias("is_new"))),
                           changed_table)
         changed = self.ws.read(changed_table)
         untouched = stored.join(ids, "event_id", "left_anti")
         self._replace("events", untouched.unionByName(kept), buckets)
-        events = self.valid_events()
+        # Taken from the written batch table: the events table was just replaced.
+        valid_kept = changed.filter(F.col("is_new") & is_valid_event()).select(*FEED_COLUMNS)
+        changed_ids = changed.select("event_id").distinct()
         if CURRENT_RATINGS in self.derived:
-            self._update_current(changed, events)
+            self._update_current(changed, changed_ids, valid_kept)
         if ITEM_STATS in self.derived:
-            self._update_keyed(ITEM_STATS, changed, events, ["movie_id"], item_stats)
+            self._update_item_stats(changed, changed_ids, valid_kept)
         if DAILY_COUNTS in self.derived:
-            self._update_daily(changed, events)
+            self._update_daily(changed, changed_ids, valid_kept)
         if wrote_changed:
             _delete(self.spark, self.ws.path(changed_table))
 
-    def _update_keyed(self, what: str, changed: DataFrame, events: DataFrame,
-                      key: list[str], compute) -> None:
-        keys = changed.select(*key).distinct()
-        fresh = compute(events.join(keys, key, "left_semi")).withColumn(
-            "bucket", bucket_of(key, self.buckets))
-        self._merge_buckets(what, keys, fresh, key)
+    def _touched(self, keys: DataFrame, key: list[str]) -> list[int]:
+        return [r[0] for r in keys.select(bucket_of(key, self.buckets)).distinct().collect()]
+
+    def _events_of(self, what: str, key: list[str], keys: DataFrame, touched: list[int],
+                   changed_ids: DataFrame, valid_kept: DataFrame) -> DataFrame:
+        """Valid kept events of ``keys``, from the copy kept for table ``what``.
+
+        The copy is partitioned by the bucket of ``key``. Its touched buckets
+        are rebuilt from their stored events, minus the events whose kept
+        copy this batch re-decided, plus the valid new kept copies; a replay
+        rebuilds the same content.
+        """
+        index = f"{what}_events"
+        fresh = valid_kept.withColumn("bucket", bucket_of(key, self.buckets))
+        if self.ws.exists(self.table(index)):
+            old = (self._stored(index, "event_id").filter(F.col("bucket").isin(touched))
+                   .join(changed_ids, "event_id", "left_anti"))
+            fresh = old.unionByName(fresh.select(*old.columns))
+        self._replace(index, fresh, touched)
+        return (self._stored(index, "event_id").filter(F.col("bucket").isin(touched))
+                .join(keys, key, "left_semi").select(*FEED_COLUMNS))
 
     def _merge_buckets(self, what: str, keys: DataFrame, fresh: DataFrame,
-                       key: list[str]) -> None:
-        touched = [r[0] for r in keys.select(bucket_of(key, self.buckets)).distinct().collect()]
+                       key: list[str], touched: list[int]) -> None:
         if self.ws.exists(self.table(what)):
             old = (self._stored(what, key[0]).filter(F.col("bucket").isin(touched))
                    .join(keys, key, "left_anti"))
             fresh = old.unionByName(fresh.select(*old.columns))
         self._replace(what, fresh, touched)
 
-    def _update_current(self, changed: DataFrame, events: DataFrame) -> None:
+    def _update_current(self, changed: DataFrame, changed_ids: DataFrame,
+                        valid_kept: DataFrame) -> None:
         pairs = changed.select(*KEY).distinct()
+        touched = self._touched(pairs, KEY)
+        events = self._events_of(CURRENT_RATINGS, KEY, pairs, touched, changed_ids, valid_kept)
         base = self.base.join(pairs, KEY, "left_semi")
-        fresh = (apply_feed(base, events.join(pairs, KEY, "left_semi"))
+        fresh = (apply_feed(base, events)
                  .withColumn("bucket", bucket_of(KEY, self.buckets)))
-        self._merge_buckets(CURRENT_RATINGS, pairs, fresh, KEY)
-
-    def _update_daily(self, changed: DataFrame, events: DataFrame) -> None:
+        self._merge_buckets(CURRENT_RATINGS, pairs, fresh, KEY, touched)
+
+    def _update_item_stats(self, changed: DataFrame, changed_ids: DataFrame,
+                           valid_kept: DataFrame) -> None:
+        key = ["movie_id"]
+        movies = changed.select(*key).distinct()
+        touched = self._touched(movies, key)
+        events = self._events_of(ITEM_STATS, key, movies, touched, changed_ids, valid_kept)
+        fresh = item_stats(events).withColumn("bucket", bucket_of(key, self.buckets))
+        self._merge_buckets(ITEM_STATS, movies, fresh, key, touched)
+
+    def _update_daily(self, changed: DataFrame, changed_ids: DataFrame,
+                      valid_kept: DataFrame) -> None:
         days = changed.filter(F.col("rated_at").isNotNull()) \
             .select(utc_day("rated_at").alias("day")).distinct()
-        dated = events.withColumn("day", utc_day("rated_at"))
-        fresh = daily_counts(dated.join(days, "day", "left_semi").drop("day"))
+        touched = self._touched(days, ["day"])
+        dated = valid_kept.withColumn("day", utc_day("rated_at"))
+        index = f"{DAILY_COUNTS}_events"
+        fresh_events = dated.withColumn("bucket", bucket_of(["day"], self.buckets))
+        if self.ws.exists(self.table(index)):
+            old = (self._stored(index, "event_id").filter(F.col("bucket").isin(touched))
+                   .join(changed_ids, "event_id", "left_anti"))
+            fresh_events = old.unionByName(fresh_events.select(*old.columns))
+        self._replace(index, fresh_events, touched)
+        events = (self._stored(index, "event_id").filter(F.col("bucket").isin(touched))
+                  .join(days, "day", "left_semi").drop("day", "bucket"))
+        fresh = daily_counts(events)
         if self.ws.exists(self.table(DAILY_COUNTS)):
             old = self.ws.read(self.table(DAILY_COUNTS)).join(days, "day", "left_anti")
             fresh = old.unionByName(fresh)
