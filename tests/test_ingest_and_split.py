@@ -175,3 +175,19 @@ def test_dense_index_follows_id_order(spark):
     got = {r.user_id: r.user_index for r in
            dense_index(df, "user_id", "user_index", ids_per_partition=2).collect()}
     assert got == {3: 0, 17: 1, 5_000_000_000: 2, 2**40: 3}
+
+
+def test_csv_source_refuses_a_missing_column(spark, raw):
+    path = os.path.join(tempfile.mkdtemp(prefix="ratecraft-csv-"), "r.csv")
+    raw.drop("title").write.option("header", True).csv(path)
+    with pytest.raises(SchemaMismatch):
+        read_raw_ratings(spark, path, fmt="csv")
+
+
+def test_title_variants_mark_the_most_common_spelling(spark, raw):
+    rows = {(r.movie_id, r.title): (r.n_rows, r.canonical)
+            for r in ingest.movie_title_variants(raw).collect()}
+    assert rows[(10, "A (1990)")] == (4, True)
+    assert rows[(10, " A (1990)")] == (1, False)
+    assert rows[(20, "B (1991)")] == (3, True) and rows[(20, None)] == (1, False)
+    assert all(movie in (10, 20) for movie, _ in rows)
