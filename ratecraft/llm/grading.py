@@ -17,17 +17,23 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.text import LOWER, WORDS_AND_MARKS, owners, slices, tokens
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 18
 LABELLED_ROWS = 15_000
-STEPS = 120
-PENALTY = 1e-4
+STEPS = 150
+PENALTY = 1e-5
+SCALE = 0.2          # of every feature, whatever the text's length: one insult counts in a long text too
+OFTEN = (4, 16, 64)  # a token repeated so many times in a text counts as a further one
 
 
 def presence(data, offsets):
     """Distinct token buckets of every text, with the number of their text."""
     hashes, _, _, first = tokens(LOWER[data], offsets, WORDS_AND_MARKS)
-    own = owners(first).astype(np.uint64)
-    found = np.unique(own * np.uint64(BUCKETS) + hashes % np.uint64(BUCKETS)).astype(np.int64)
+    keyed = owners(first).astype(np.uint64) * np.uint64(BUCKETS) + hashes % np.uint64(BUCKETS)
+    found, times = np.unique(keyed, return_counts=True)
+    found = found.astype(np.int64)
+    often = [found[times >= n] for n in OFTEN]
+    found = np.concatenate([found, *(x // BUCKETS * BUCKETS + (x + n * 7919) % BUCKETS for n, x in zip(OFTEN, often))])
+    found.sort()
     return found % BUCKETS, found // BUCKETS
 
 
@@ -38,7 +44,6 @@ def sigmoid(x):
 def fit(bucket, own, grade, levels):
     """Weights and thresholds of the highest penalized likelihood, by Adam."""
     n = len(grade)
-    scale = 1 / np.sqrt(np.maximum(np.bincount(own, minlength=n), 1))
     share = np.clip(np.cumsum(np.bincount(grade, minlength=levels))[:-1] / n, 1e-3, 1 - 1e-3)
     cuts = np.log(share / (1 - share))
     steps = np.concatenate([cuts[:1], np.log(np.maximum(np.diff(cuts), 1e-2))])
@@ -47,18 +52,18 @@ def fit(bucket, own, grade, levels):
     for t in range(1, STEPS + 1):
         gaps = np.exp(value[BUCKETS + 1:])
         cuts = np.concatenate([[-np.inf], value[BUCKETS] + np.concatenate([[0], np.cumsum(gaps)]), [np.inf]])
-        z = np.bincount(own, value[bucket], n) * scale
+        z = np.bincount(own, value[bucket], n) * SCALE
         high, low = sigmoid(cuts[grade + 1] - z), sigmoid(cuts[grade] - z)
         likely = np.maximum(high - low, 1e-9)
-        by_z = high + low - 1
+        by_z = 1 - high - low
         by_cut = np.bincount(grade + 1, -high * (1 - high) / likely, levels + 1) \
             + np.bincount(grade, low * (1 - low) / likely, levels + 1)
         by_cut = by_cut[1:-1]
-        slope = np.concatenate([np.bincount(bucket, (by_z * scale)[own], BUCKETS), [by_cut.sum()],
+        slope = np.concatenate([np.bincount(bucket, (by_z * SCALE)[own], BUCKETS), [by_cut.sum()],
                                 np.cumsum(by_cut[::-1])[::-1][1:] * gaps]) / n
         slope[:BUCKETS] += PENALTY * value[:BUCKETS]
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
-        value -= 0.1 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-8)
+        value -= 0.3 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-3)
     cuts = value[BUCKETS] + np.concatenate([[0], np.cumsum(np.exp(value[BUCKETS + 1:]))])
     return value[:BUCKETS], cuts
 
@@ -74,7 +79,7 @@ def fit_grades(docs: DataFrame, graded: DataFrame, levels: int = 3):
             for a, b, data, offsets in slices(batch.column(1)):
                 bucket, own = presence(data, offsets)
                 bounds = np.searchsorted(own, np.arange(b - a + 1))
-                out += [bucket[i:j].astype("<u2").tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
+                out += [bucket[i:j].astype("<u4").tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["grade", "buckets"])
 
     def train(batches):
@@ -84,8 +89,8 @@ def fit_grades(docs: DataFrame, graded: DataFrame, levels: int = 3):
             rows += batch.column(1).to_pylist()
         weights, cuts = np.zeros(BUCKETS), np.arange(levels - 1, dtype=float)
         if rows:
-            own = np.repeat(np.arange(len(rows)), [len(x) // 2 for x in rows])
-            weights, cuts = fit(np.frombuffer(b"".join(rows), "<u2").astype(np.int64), own,
+            own = np.repeat(np.arange(len(rows)), [len(x) // 4 for x in rows])
+            weights, cuts = fit(np.frombuffer(b"".join(rows), "<u4").astype(np.int64), own,
                                 np.array(grades), levels)
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype("<f4").tobytes()]),
                                           pa.array([cuts.tolist()])], ["weights", "cuts"])
@@ -108,8 +113,7 @@ def grade_documents(docs: DataFrame, graded: DataFrame, levels: int = 3, least:
             scores = [np.empty(0)]
             for a, b, data, offsets in slices(batch.column(1)):
                 bucket, own = presence(data, offsets)
-                n = np.bincount(own, minlength=b - a)
-                scores.append(np.bincount(own, weights[bucket], b - a) / np.sqrt(np.maximum(n, 1)))
+                scores.append(np.bincount(own, weights[bucket], b - a) * SCALE)
             tail = sigmoid(np.concatenate(scores)[:, None] - cuts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(tail.sum(axis=1)), pa.array(tail[:, -1]), pa.array(tail[:, -1] >= least)],

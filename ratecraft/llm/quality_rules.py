@@ -19,7 +19,7 @@ from ratecraft.llm.text import (LINES, SPACED, WORDS_AND_MARKS, mix, owners, shi
 
 BUCKETS = 1 << 16
 TRUSTED_ROWS = 20_000
-THRESHOLD = -0.12
+THRESHOLD = -0.25
 
 
 def ngram_buckets(data, offsets):
