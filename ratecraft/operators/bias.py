@@ -200,8 +200,7 @@ LIMIT 10"""
 
 
 def top_unseen_by_effect(users: DataFrame, movies: DataFrame, rated: DataFrame, mu: float,
-                         k: int = 10, first_window: int = 32,
-                         broadcast_rows: int = 1_000_000) -> DataFrame:
+                         k: int = 10, first_window: int = 32) -> DataFrame:
     """Per user, the ``k`` movies with the highest effect that the user has not rated.
 
     ``users`` is ``(user_id, b_u)``, ``movies`` is ``(movie_id, b_i)`` and
@@ -225,8 +224,6 @@ def top_unseen_by_effect(users: DataFrame, movies: DataFrame, rated: DataFrame,
     window = max(first_window, k)
     while True:
         head = ranked.filter(F.col("_pos") < window)
-        if window <= broadcast_rows:
-            head = F.broadcast(head)
         size = min(window, n_movies)
         pairs = (remaining.select("user_id", "b_u",
                                   F.explode(F.sequence(F.lit(0).cast("bigint"),

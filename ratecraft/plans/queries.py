@@ -347,7 +347,8 @@ def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     final_board = final_leaderboard(spark, d.m, d.v, d.mu_m)
     d.ws.write(final_board, "final_leaderboard")
     return (tag_stage(d.ws.read("leaderboard"), "test")
-            .unionByName(tag_stage(d.ws.read("final_leaderboard"), "holdout")))
+            .unionByName(tag_stage(d.ws.read("final_leaderboard"), "holdout"))
+            .orderBy(F.desc("stage"), "position"))
 
 
 def bias_top_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,11 +450,9 @@ def mf_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.ws.read("factor_tuning").orderBy("rank", "reg_param")
 
 
-# Grid the registered factor queries search: every rank, three penalties
-# around the best one on this kind of sparse data, and three folds, which
-# keeps a search to 27 short fits.
+# Grid that the factor queries search.
 TUNE_RANKS = factorization.TUNE_RANKS
-TUNE_REGS = (0.1, 0.2, 0.3)
+TUNE_REGS = factorization.TUNE_REGS
 TUNE_FOLDS = 3
 
 

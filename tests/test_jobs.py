@@ -28,8 +28,7 @@ def test_split_job_partitions_the_clean_table(spark, sf0001):
 def test_full_analysis_stacks_both_leaderboards(spark, sf0001):
     rows = queries.full_analysis(spark, sf0001).collect()
     stages = [(r.stage, r.position) for r in rows]
-    assert sorted(stages) == sorted([("test", i) for i in range(1, 6)]
-                                    + [("holdout", i) for i in range(1, 6)])
+    assert stages == [(stage, i) for stage in ("test", "holdout") for i in range(1, 6)]
     ws = RatingData.of(spark, sf0001).ws
     for table in ("summary_stats", "rating_distribution", "charts/user_activity_histogram",
                   "item_penalty_curve", "user_penalty_curve", "movie_effects", "user_effects",
