@@ -20,7 +20,7 @@ from ratecraft.llm.text import LOWER, WORDS_AND_MARKS, owners, slices, tokens
 BUCKETS = 1 << 18
 LABELLED_ROWS = 15_000
 STEPS = 150
-PENALTY = 1e-5
+PENALTY = 0.15      # of a weight's square, against the sum over all labelled rows
 SCALE = 0.2          # of every feature, whatever the text's length: one insult counts in a long text too
 OFTEN = (4, 16, 64)  # a token repeated so many times in a text counts as a further one
 
@@ -61,7 +61,7 @@ def fit(bucket, own, grade, levels):
         by_cut = by_cut[1:-1]
         slope = np.concatenate([np.bincount(bucket, (by_z * SCALE)[own], BUCKETS), [by_cut.sum()],
                                 np.cumsum(by_cut[::-1])[::-1][1:] * gaps]) / n
-        slope[:BUCKETS] += PENALTY * value[:BUCKETS]
+        slope[:BUCKETS] += PENALTY / n * value[:BUCKETS]
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
         value -= 0.3 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-3)
     cuts = value[BUCKETS] + np.concatenate([[0], np.cumsum(np.exp(value[BUCKETS + 1:]))])
