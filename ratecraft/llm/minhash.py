@@ -2,9 +2,11 @@
 
 Every hash function gives two signature values, the smallest and the largest
 hash of the document's shingles, so a signature needs half the evaluations.
-Bands of the signature form buckets. Members of a bucket are compared with a
-few of its members, never all with all, and a pair is linked only after
-its full shingle sets agree.
+Bands of the signature form buckets. Members of a bucket are first compared
+with a few of its members, which joins a group of copies of any size. Then only
+members that are still apart from the bucket's largest group meet the others,
+so copies are never paired all with all and no candidate is left out. A pair is
+linked only after its full shingle sets agree.
 
 Equal texts are compared once. A document without words has no shingles and
 no links; one shorter than a shingle has its whole word sequence as one.
@@ -21,7 +23,7 @@ from ratecraft.llm.text import LOWER, SPACED, mix, shingles, slices, stored, tok
 
 HASHES = 40          # functions; the signature has twice as many values
 BAND = 4             # values in a band
-GUIDES = 4           # members of a bucket that all its members are compared with
+GUIDES = 4           # members of a bucket that all its members are compared with at first
 SIZE = 5             # words in a shingle
 SIMILARITY = 85      # percent
 MAYBE = 0.62         # share of equal signature values below which a pair can't be similar
@@ -87,24 +89,63 @@ def _sets(batches):
                                          ["doc_id", "shingles"])
 
 
+SIMILAR_SIZES = (f"100 * least(a.n_shingles, b.n_shingles) >= {SIMILARITY} * greatest(a.n_shingles, b.n_shingles)")
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Distinct ids of the pairs of structs a and b whose sketches agree."""
+    one = "a.doc_id < b.doc_id"
+    return pairs.filter(SIMILAR_SIZES).selectExpr(
+        f"if({one}, a.doc_id, b.doc_id) a", f"if({one}, b.doc_id, a.doc_id) b", "a.sketch", "b.sketch other"
+    ).mapInArrow(_alike, "a long, b long").distinct()
+
+
+MEMBER = "struct(doc_id, n_shingles, sketch)"
+
+
 def candidate_pairs(signatures: DataFrame) -> DataFrame:
     """Pairs (a, b) of a bucket's members and its guides, alike by their sketches.
 
     A guide is the first member of a slot of the bucket, found by partial
     aggregation, so a bucket of any size gives at most ``GUIDES`` pairs a member.
     """
-    members = signatures.select("doc_id", "n_shingles", "sketch", F.explode("bands").alias("band"))
-    slot = F.pmod(F.xxhash64("doc_id", "band"), F.lit(GUIDES))
-    guides = stored(members.groupBy("band", slot.alias("slot"))
-                    .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("g"), F.count("*").alias("n"))
+    members = signatures.select(F.expr(MEMBER).alias("a"), F.explode("bands").alias("band"))
+    slot = F.pmod(F.xxhash64("a.doc_id", "band"), F.lit(GUIDES))
+    guides = stored(members.groupBy("band", slot.alias("slot")).agg(F.min("a").alias("g"), F.count("*").alias("n"))
                     .groupBy("band").agg(F.collect_list("g").alias("guides"), F.sum("n").alias("n"))
                     .filter("n > 1").select("band", "guides"), "guides")
-    pairs = (members.join(guides, "band").select("doc_id", "n_shingles", "sketch", F.explode("guides").alias("g"))
-             .filter("doc_id != g.doc_id and 100 * least(n_shingles, g.n_shingles) >= "
-                     f"{SIMILARITY} * greatest(n_shingles, g.n_shingles)"))
-    one = "doc_id < g.doc_id"
-    return pairs.selectExpr(f"if({one}, doc_id, g.doc_id) a", f"if({one}, g.doc_id, doc_id) b", "sketch",
-                            "g.sketch other").mapInArrow(_alike, "a long, b long").distinct()
+    return _compared(members.join(guides, "band").select("a", F.explode("guides").alias("b"))
+                     .filter("a.doc_id != b.doc_id"))
+
+
+def remaining_pairs(signatures: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no component yet, alike by their sketches.
+
+    Members of a bucket's largest component never meet each other: only
+    those outside it are paired, with the members of other components.
+    """
+    members = (signatures.join(labels, "doc_id", "left")
+               .select(F.expr(MEMBER).alias("a"), F.coalesce("component_id", "doc_id").alias("part"),
+                       F.explode("bands").alias("band")))
+    split = (members.groupBy("band", "part").agg(F.count("*").alias("n"))
+             .groupBy("band").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"),
+                                  F.sum("n").alias("n"))
+             .filter("parts > 1 and n > 2").selectExpr("band", "top.part largest"))
+    apart = stored(members.join(stored(split, "split-buckets"), "band"), "split-members")
+    few = apart.filter("part != largest").selectExpr("band", "a b", "part other")
+    return _compared(apart.join(few, "band").filter("part != other and (part = largest or a.doc_id < b.doc_id)"))
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets are similar."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    sets = stored(docs.join(wanted, "doc_id", "left_semi")
+                  .mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
+    left, right = (sets.selectExpr(f"doc_id {k}", f"shingles {k}s") for k in "ab")
+    return stored(pairs.join(left, "a").join(right, "b")
+                  .select("a", "b", F.size(F.array_intersect("as", "bs")).alias("both"),
+                          (F.size("as") + F.size("bs")).alias("all"))
+                  .filter(f"100 * both >= {SIMILARITY} * (all - both)").select("a", "b"), "similar")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -139,15 +180,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   .agg(F.min("doc_id").alias("first")), "contents")
     distinct = signed.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     pairs = stored(candidate_pairs(distinct), "pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-    sets = stored(docs.join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
-    left, right = (sets.selectExpr(f"doc_id {k}", f"shingles {k}s") for k in "ab")
-    links = (pairs.join(left, "a").join(right, "b")
-             .select("a", "b", F.size(F.array_intersect("as", "bs")).alias("both"),
-                     (F.size("as") + F.size("bs")).alias("all"))
-             .filter(f"100 * both >= {SIMILARITY} * (all - both)"))
+    links = similar_pairs(docs, pairs)
     linked = components(links)
+    rest = stored(remaining_pairs(distinct, linked).join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
+    if not rest.isEmpty():
+        more = similar_pairs(docs, rest)
+        if not more.isEmpty():
+            linked = components(links.unionByName(more))
     groups = stored(same.join(linked, same["first"] == linked["doc_id"], "left")
                     .selectExpr("content", "coalesce(component_id, first) component_id"), "groups")
     return (signed.select("doc_id", "n_shingles", "content").join(groups, "content", "left")

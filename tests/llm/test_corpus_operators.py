@@ -118,7 +118,25 @@ def test_license_phrases_and_templates(docs, rows):
     assert got[12 * 7].labels == "mit,mit-notice" and got[13 * 7].labels == "apache,apache-2.0,mit"
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows):
+def families():
+    """Made-up families of texts, each a few edits from a random earlier one: chains, stars and near misses."""
+    rng, rows = random.Random(5), []
+    for _ in range(8):
+        first = len(rows)
+        rows.append((first, " ".join(words(rng, 120))))
+        for _ in range(60):
+            text = rng.choice(rows[first:])[1].split(" ")
+            for at in rng.sample(range(len(text)), rng.randint(1, 4)):
+                text[at] = f"edit{rng.randrange(10 ** 6)}"
+            rows.append((len(rows), " ".join(text)))
+    return rows
+
+
+@pytest.mark.parametrize("made", ["corpus", "families"])
+def test_near_duplicates_equal_all_pairs(spark, docs, rows, made):
+    if made == "families":
+        rows = families()
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
     sets = {}
     for i, text, *_ in rows:
         own = split(small(text))
