@@ -13,6 +13,7 @@ map-side combine. Effect tables grow with the number of movies and users,
 so they are joined without a broadcast hint: adaptive execution broadcasts
 them only once their measured size is below its threshold, and otherwise
 keeps a sort-merge join whose skewed partitions (the hot movie) it splits.
+It can only do so for stored tables, so the movie statistics are written first.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from ratecraft.functions.columns import round9
 from ratecraft.functions.ranking import global_position
 from ratecraft.operators.split import SPLIT_CTE
+from ratecraft.session import stored
 
 KEY = ["user_id", "movie_id"]
 
@@ -39,8 +41,9 @@ def item_stats(train: DataFrame, mu: float) -> DataFrame:
     Any movie penalty is then a division, so one aggregation serves a whole
     penalty grid.
     """
-    return (train.groupBy("movie_id")
-            .agg(F.count("*").alias("n"), F.sum(F.col("rating") - F.lit(mu)).alias("s_i")))
+    return stored(train.groupBy("movie_id")
+                  .agg(F.count("*").alias("n"), F.sum(F.col("rating") - F.lit(mu)).alias("s_i")),
+                  "movie-statistics")
 
 
 def item_effects(train: DataFrame, mu: float, l_item: float = 0.0) -> DataFrame:

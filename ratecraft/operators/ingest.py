@@ -21,6 +21,7 @@ from ratecraft.functions import (
     rejection_reason,
     valid_rating_filter,
 )
+from ratecraft.session import stored
 from ratecraft.sources.schema import RATING_COLUMNS
 
 KEY = ["user_id", "movie_id"]
@@ -123,13 +124,13 @@ def mark_warm(h: DataFrame, m: DataFrame) -> DataFrame:
     """H with ``warm``: its user occurs in M and its movie occurs in M.
 
     Each flag is a left join to the distinct ids of M. The movie side has
-    one row per movie, so a hot movie on the H side is split by adaptive
-    skew handling or the join becomes a broadcast once the id table is
-    measured small.
+    one row per movie and is stored, so a hot movie on the H side is split by
+    adaptive skew handling or the join becomes a broadcast once the id table
+    is measured small.
     """
     users = known_ids(m, "user_id").withColumn("_known_user", F.lit(True))
-    movies = known_ids(m, "movie_id").withColumn("_known_movie", F.lit(True))
-    return (h.join(users, "user_id", "left").join(movies, "movie_id", "left")
+    movies = stored(known_ids(m, "movie_id").withColumn("_known_movie", F.lit(True)), "known-movies")
+    return (h.join(movies, "movie_id", "left").join(users, "user_id", "left")
             .withColumn("cold_user", F.col("_known_user").isNull())
             .withColumn("cold_movie", F.col("_known_movie").isNull())
             .withColumn("warm", ~F.col("cold_user") & ~F.col("cold_movie"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import HOLDOUT_THRESHOLD, holdout_hash
 from ratecraft.operators.ingest import CLEAN_RATINGS_CTE
+from ratecraft.session import stored
 
 KEY = ["user_id", "movie_id"]
 SPLIT_SEED = 1
@@ -83,10 +84,10 @@ def held_out_rows(split: DataFrame) -> DataFrame:
 def warm_start_filter(held_out: DataFrame, train: DataFrame) -> DataFrame:
     """Held-out rows whose movie and whose user both occur in train.
 
-    Two left-semi joins against the distinct ids of train. Semi joins let a
-    skewed left side (the hot movie) be split by adaptive execution.
+    Two left-semi joins against the distinct ids of train. The movie ids are
+    stored first, so adaptive execution can split the hot movie's rows.
     """
-    movies = train.select("movie_id").distinct()
+    movies = stored(train.select("movie_id").distinct(), "movies")
     users = train.select("user_id").distinct()
     return (held_out.select(*KEY, "rating")
             .join(movies, "movie_id", "left_semi")

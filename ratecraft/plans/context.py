@@ -24,6 +24,7 @@ from ratecraft.sources import read_feed, read_raw_ratings, table_path
 MODELLING = "modelling_ratings"
 HOLDOUT = "holdout_ratings"
 FEED = "rating_feed"
+FEED_REPLAY = "rating_feed_replay"
 
 _lock = threading.RLock()
 _instances: dict[tuple, "RatingData"] = {}

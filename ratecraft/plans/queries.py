@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from ratecraft.operators import (
     approx,
     bias,
+    catalogue,
+    context,
     evaluation,
     factorization,
     feed,
+    history,
     ingest,
     profile,
     split,
@@ -30,9 +33,9 @@ from ratecraft.plans.bias_jobs import (
     tag_stage,
     tune_penalties,
 )
-from ratecraft.plans.context import FEED, MODELLING, RatingData, split_sizes
+from ratecraft.plans.context import FEED, FEED_REPLAY, MODELLING, RatingData, split_sizes
 from ratecraft.sources import load_ratings as _load_ratings
-from ratecraft.sources import table_path
+from ratecraft.sources import read_feed, table_path
 
 KEY = ["user_id", "movie_id"]
 
@@ -394,6 +397,64 @@ def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.late_events(feed.dedupe_feed(_data(spark, data_dir).raw_feed()))
 
 
+def feed_event_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose copies in the feed and its replay disagree, with every version."""
+    d = _data(spark, data_dir)
+    return history.feed_event_conflicts(d.raw_feed(), read_feed(spark, table_path(data_dir, FEED_REPLAY)))
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each rating with the time it held, written as ``rating_history``."""
+    d = _data(spark, data_dir)
+    d.ws.write(history.rating_history(d.raw_modelling(), feed.dedupe_feed(d.raw_feed())), "rating_history")
+    return d.ws.read("rating_history")
+
+
+# Movie dimension and offsets by context.
+
+def movie_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One title, release year and genre text per movie, written as ``movie_catalogue``."""
+    d = _data(spark, data_dir)
+    d.ws.write(catalogue.movie_catalogue(d.raw_modelling(), d.raw_holdout()), "movie_catalogue")
+    return d.ws.read("movie_catalogue")
+
+
+def effect_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best movies and the ten harshest users by unpenalized effect."""
+    d = _data(spark, data_dir)
+    b_i = bias.item_effects(d.train, d.mu_train)
+    return catalogue.effect_outliers(b_i, bias.user_effects(d.train, d.mu_train, b_i),
+                                     movie_catalogue(spark, data_dir))
+
+
+def _residuals(d: RatingData) -> DataFrame:
+    return context.residuals(d.train, d.mu_train, *bias.fit_regularized(d.train, d.mu_train))
+
+
+def genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context.genre_effects(_residuals(_data(spark, data_dir)))
+
+
+def user_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context.user_genre_effects(_residuals(_data(spark, data_dir)))
+
+
+def time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context.time_effects(_residuals(_data(spark, data_dir)))
+
+
+def honest_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error with penalties tuned on test, beside that of penalties tuned on the holdout."""
+    d = _data(spark, data_dir)
+    tuned = tune_penalties(d.train, d.test, d.mu_train)
+    model = bias.BiasModel.fit(d.m, tuned.item_penalty, tuned.user_penalty, d.mu_m)
+    on_holdout = tune_penalties(d.m, d.v, d.mu_m).rmse
+    return model.predict(d.v).agg(
+        F.lit(tuned.item_penalty).alias("item_penalty"), F.lit(tuned.user_penalty).alias("user_penalty"),
+        F.count("*").alias("n_rows"), evaluation.rmse_column().alias("rmse"),
+        F.lit(on_holdout).cast("double").alias("rmse_tuned_on_holdout"))
+
+
 # Approximate answers.
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 rating_feed). Each statement states what its query returns; the constants
 live beside the operators they describe."""
 
-from ratecraft.operators import bias, factorization, feed, ingest, profile, split, tuning
+from ratecraft.operators import (bias, catalogue, context, factorization, feed, history, ingest, profile, split,
+                                 tuning)
 from ratecraft.plans import feed_sql, leaderboards_sql
 
 REFERENCE_SQL: dict[str, str] = {
@@ -55,6 +56,13 @@ REFERENCE_SQL: dict[str, str] = {
     "apply_rating_feed": feed_sql.APPLY_RATING_FEED_SQL,
     "refresh_effects_after_feed": feed_sql.REFRESH_EFFECTS_AFTER_FEED_SQL,
     "bias_top_unseen_movies": feed_sql.BIAS_TOP_UNSEEN_MOVIES_SQL,
+    "feed_event_conflicts": history.FEED_EVENT_CONFLICTS_SQL,
+    "rating_history": history.RATING_HISTORY_SQL,
+    "movie_catalogue": catalogue.MOVIE_CATALOGUE_SQL,
+    "effect_outliers": "WITH " + bias.BIAS_CTE + "," + catalogue.CATALOGUE_CTE + catalogue.EFFECT_OUTLIERS_BODY,
+    "genre_effects": context.GENRE_EFFECTS_SQL,
+    "user_genre_effects": context.USER_GENRE_EFFECTS_SQL,
+    "time_effects": context.TIME_EFFECTS_SQL,
     "rating_triples": "WITH " + split.SPLIT_CTE + factorization.RATING_TRIPLES_SQL_BODY,
     "stream_feed_ingest": feed_sql.STREAM_FEED_INGEST_SQL,
     "stream_feed_upsert": feed_sql.STREAM_FEED_UPSERT_SQL,

@@ -12,7 +12,7 @@ import math
 
 import duckdb
 
-TABLES = ("modelling_ratings", "holdout_ratings", "rating_feed")
+TABLES = ("modelling_ratings", "holdout_ratings", "rating_feed", "rating_feed_replay")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
