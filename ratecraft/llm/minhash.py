@@ -3,10 +3,10 @@
 Every hash function gives two signature values, the smallest and the largest
 hash of the document's shingles, so a signature needs half the evaluations.
 Bands of the signature form buckets. Members of a bucket are first compared
-with a few of its members, which joins a group of copies of any size. Then only
-members that are still apart from the bucket's largest group meet the others,
-so copies are never paired all with all and no candidate is left out. A pair is
-linked only after its full shingle sets agree.
+with a few of its members, which joins a group of copies of any size. Members
+that are still apart then meet where they share one of their rarest shingles,
+as all similar texts do. So neither copies nor texts with a common passage are
+paired all with all. A pair is linked only after its full shingle sets agree.
 
 Equal texts are compared once. A document without words has no shingles and
 no links; one shorter than a shingle has its whole word sequence as one.
@@ -26,6 +26,7 @@ BAND = 4             # values in a band
 GUIDES = 4           # members of a bucket that all its members are compared with at first
 SIZE = 5             # words in a shingle
 SIMILARITY = 85      # percent
+ORDER = 1 << 17      # slots in which shingles are counted to order them
 MAYBE = 0.62         # share of equal signature values below which a pair can't be similar
 
 
@@ -118,22 +119,74 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
                      .filter("a.doc_id != b.doc_id"))
 
 
-def remaining_pairs(signatures: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no component yet, alike by their sketches.
+def _split(members: DataFrame, key: str) -> DataFrame:
+    """Keys whose members lie in several components, with the largest of these."""
+    return (members.groupBy(key, "part").agg(F.count("*").alias("n"))
+            .groupBy(key).agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
+            .filter("parts > 1").selectExpr(key, "top.part largest"))
 
-    Members of a bucket's largest component never meet each other: only
-    those outside it are paired, with the members of other components.
+
+def _frequencies(batches):
+    total = np.zeros(ORDER, np.int64)
+    for batch in batches:
+        for found in shingle_sets(batch.column(0)):
+            np.add.at(total, (found % np.uint64(ORDER)).astype(np.int64), 1)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["k", "n"])
+
+
+def _rarest(frequency):
+    """Each text's rarest shingles and their places in its order, from 0."""
+    def run(batches):
+        for batch in batches:
+            n, keys = [], [np.empty(0, np.int64)]
+            for found in shingle_sets(batch.column(2)):
+                own = len(found) + 1 + -SIMILARITY * len(found) // 100
+                often = frequency.value[(found % np.uint64(ORDER)).astype(np.int64)]
+                keys.append(found[np.lexsort((found, often))[:own]].view(np.int64))
+                n.append(len(found))
+            times = [len(x) for x in keys[1:]]
+            ids, parts = (np.repeat(np.array(batch.column(i), np.int64), times) for i in (0, 1))
+            places = np.concatenate([np.empty(0, np.int64), *map(np.arange, times)])
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (ids, parts, np.repeat(np.array(n, np.int64), times), places, np.concatenate(keys)))],
+                ["doc_id", "part", "n_shingles", "place", "shingle"])
+    return run
+
+
+def remaining_pairs(docs: DataFrame, signatures: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may be similar among bucket mates in different components.
+
+    A bucket of texts that only share a passage can be large, so its members
+    aren't paired. All shingles get one fixed order, the rare ones first. The first
+    common shingle of two similar texts then lies in the first 15 percent of
+    the larger and the first 8 of the smaller, where a shared passage isn't.
+    The order uses counts in ``ORDER`` slots: a collision makes it less sharp,
+    never wrong.
     """
     members = (signatures.join(labels, "doc_id", "left")
-               .select(F.expr(MEMBER).alias("a"), F.coalesce("component_id", "doc_id").alias("part"),
-                       F.explode("bands").alias("band")))
-    split = (members.groupBy("band", "part").agg(F.count("*").alias("n"))
-             .groupBy("band").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"),
-                                  F.sum("n").alias("n"))
-             .filter("parts > 1 and n > 2").selectExpr("band", "top.part largest"))
-    apart = stored(members.join(stored(split, "split-buckets"), "band"), "split-members")
-    few = apart.filter("part != largest").selectExpr("band", "a b", "part other")
-    return _compared(apart.join(few, "band").filter("part != other and (part = largest or a.doc_id < b.doc_id)"))
+               .selectExpr("doc_id", "coalesce(component_id, doc_id) part", "explode(bands) band"))
+    apart = stored(members.join(stored(_split(members, "band"), "split-buckets"), "band", "left_semi")
+                   .select("doc_id", "part").distinct(), "apart")
+    texts = docs.join(apart, "doc_id").select("doc_id", "part", "text")
+    frequency = np.zeros(ORDER, np.int64)
+    for r in (texts.select("text").mapInArrow(_frequencies, "k long, n long")
+              .groupBy("k").agg(F.sum("n").alias("n")).collect()):
+        frequency[r.k] = r.n
+    rarest = stored(texts.mapInArrow(_rarest(docs.sparkSession.sparkContext.broadcast(frequency)),
+                                     "doc_id long, part long, n_shingles long, place long, shingle long"), "rarest")
+    enough = f"{100 + SIMILARITY} * least(a.n_shingles - a.place, b.n_shingles - b.place) >= " \
+             f"{SIMILARITY} * (a.n_shingles + b.n_shingles)"
+    shared = stored(rarest.join(stored(_split(rarest, "shingle"), "split-shingles"), "shingle")
+                    .withColumn("early", F.expr(f"{100 + SIMILARITY} * (n_shingles - place) >= "
+                                                f"{2 * SIMILARITY} * n_shingles")), "shared")
+    outside, largest = F.col("part") != F.col("largest"), F.col("part") == F.col("largest")
+    found = [small.alias("a").join(large.alias("b"), "shingle")
+             .filter("a.part != b.part and a.n_shingles <= b.n_shingles").filter(enough)
+             .selectExpr("least(a.doc_id, b.doc_id) a", "greatest(a.doc_id, b.doc_id) b")
+             for small, large in ((shared.filter(outside & F.col("early")), shared),
+                                  (shared.filter(largest & F.col("early")), shared.filter(outside)))]
+    return found[0].unionByName(found[1]).distinct()
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -182,7 +235,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = stored(candidate_pairs(distinct), "pairs")
     links = similar_pairs(docs, pairs)
     linked = components(links)
-    rest = stored(remaining_pairs(distinct, linked).join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
+    rest = stored(remaining_pairs(docs, distinct, linked).join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
     if not rest.isEmpty():
         more = similar_pairs(docs, rest)
         if not more.isEmpty():
