@@ -1,17 +1,17 @@
 """Find passages of benchmark items inside documents.
 
-Items and documents are cut into windows of a few sizes fitted to the items,
-and every window gets a 64-bit SimHash of its 5-word shingles. Documents are
-read at a stride at which some window of a copied item always falls on one of
-the item's own windows. Four index blocks of 16 bits find every
-fingerprint within ``RADIUS`` = 3 bits: one block must then be equal. Each
-candidate is verified on its shingles, weighted by how few items share them.
+A passage matches an item if their 5-word shingles, weighted by how few items
+share them, overlap by ``SIMILARITY``. It then lacks at most a fifth of the
+item's weight. The index therefore holds just over a fifth of each item, its
+rarest shingles first, and every match has one of them. Around these hits,
+each run of the item's length is compared with the whole item.
 
 Texts and items without words match nothing; null counts as empty.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -23,94 +23,77 @@ from ratecraft.llm.text import LOWER, SPACED, shingles, slices, tokens
 
 SIZE = 5
 SIMILARITY = 0.8
-RADIUS = 3
 ITEMS_PER_PASS = 10_000
-WINDOWS = [1, 2, 3, 5, 8, 12, 18, 27, 40, 60, 90, 135, 200, 300, 450]
 SLICE = 1 << 18
-
-
-def fingerprints(found: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
-    """SimHash of every ``stride``-th run of ``size`` shingles, and the runs' starts."""
-    return _from_sums(_bit_sums(found), size, stride)
-
-
-def _bit_sums(found: np.ndarray) -> np.ndarray:
-    bits = np.unpackbits(found.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(found) + 1, 64), np.int32)
-    np.cumsum(bits, axis=0, dtype=np.int32, out=sums[1:])
-    return sums
-
-
-def _from_sums(sums, size, stride):
-    starts = np.arange(0, len(sums) - size, stride)
-    ones = sums[starts + size] - sums[starts]
-    return np.packbits(2 * ones > size, axis=1).view(np.uint64).ravel(), starts
+UNIT = math.lcm(*range(1, 25))   # weight of one item's own shingle; shares of it are whole numbers
+FILTER_BITS = 20
 
 
 class ItemIndex:
-    """Fingerprints of the items' windows, by window size and 16-bit block."""
+    """The items' shingles, and which items are looked up by which of them."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, self.sizes = [], {}
+        self.items, self.totals, self.holders = [], [], {}
         column = pa.array([text for _, text in items], pa.string())
         row = 0
         for _, _, data, offsets in slices(column):
             hashes, _, _, first = tokens(LOWER[data], offsets, SPACED)
             for a, b in zip(first[:-1], first[1:]):
                 if b - a >= SIZE:
-                    self.items.append((items[row][0], shingles(hashes[a:b], SIZE)))
+                    self.items.append((items[row][0], Counter(shingles(hashes[a:b], SIZE).tolist())))
                 row += 1
-        shared = Counter(x for _, found in self.items for x in set(found.tolist()))
-        self.weight = {x: 1 / n for x, n in shared.items()}
-        self.bags = [Counter(found.tolist()) for _, found in self.items]
-        by_size: dict[int, list] = {}
-        for k, (_, found) in enumerate(self.items):
-            size = max(w for w in WINDOWS if w <= max(1, 0.8 * len(found)))
-            by_size.setdefault(size, []).append(k)
-        for size, members in by_size.items():
-            stride = min(len(self.items[k][1]) - size + 1 for k in members)
-            prints, at = [], []
-            for k in members:
-                p, starts = fingerprints(self.items[k][1], size, 1)
-                prints.append(p)
-                at += [(k, s) for s in starts.tolist()]
-            prints = np.concatenate(prints)
-            blocks = []
-            for b in range(4):
-                part = prints.view(np.uint16).reshape(-1, 4)[:, b]
-                order = np.argsort(part, kind="stable")
-                blocks.append((order, np.searchsorted(part[order], np.arange(65537))))
-            self.sizes[size] = (stride, prints, at, blocks)
-
-    def candidates(self, found: np.ndarray) -> set[tuple[int, int]]:
-        """(item, start) whose window has a fingerprint within the radius."""
-        out, sums = set(), _bit_sums(found)
-        for size, (stride, prints, at, blocks) in self.sizes.items():
-            if len(found) < size:
-                continue
-            own, starts = _from_sums(sums, size, stride)
-            parts = own.view(np.uint16).reshape(-1, 4)
-            for b, (order, bounds) in enumerate(blocks):
-                low = bounds[parts[:, b]]
-                n = bounds[parts[:, b].astype(np.int64) + 1] - low
-                hit = np.flatnonzero(n)
-                window = np.repeat(hit, n[hit])
-                place = np.arange(len(window)) - np.repeat(np.cumsum(n[hit]) - n[hit], n[hit])
-                item = order[np.repeat(low[hit], n[hit]) + place]
-                near = np.bitwise_count(own[window] ^ prints[item]) <= RADIUS
-                out.update((at[i][0], int(s) - at[i][1])
-                           for i, s in zip(item[near].tolist(), starts[window[near]]))
-        return out
-
-    def similarity(self, item: int, found: np.ndarray) -> float:
-        """Weighted shingle overlap over union; shingles of no item weigh 1."""
-        bag, other = self.bags[item], Counter(found.tolist())
-        both = total = 0.0
-        for x in bag.keys() | other.keys():
-            w = self.weight.get(x, 1.0)
-            both += w * min(bag[x], other[x])
-            total += w * max(bag[x], other[x])
-        return both / total
+        shared = Counter(x for _, bag in self.items for x in bag)
+        self.weight = {x: UNIT // n for x, n in shared.items() if n > 1}
+        for k, (_, bag) in enumerate(self.items):
+            weights = {x: self.weight.get(x, UNIT) for x in bag}
+            self.totals.append(sum(weights[x] * n for x, n in bag.items()))
+            lacking = (1 - SIMILARITY) * self.totals[k] * (1 + 1e-9)
+            for x in sorted(bag, key=lambda x: (-weights[x], x)):
+                self.holders.setdefault(x, []).append(k)
+                lacking -= weights[x] * bag[x]
+                if lacking < 0:
+                    break
+        self.keys = np.array(sorted(self.holders), np.uint64)
+        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
+
+    def hits(self, found: np.ndarray) -> np.ndarray:
+        """Places of the shingles by which items are looked up."""
+        maybe = np.flatnonzero(self.filter[found >> np.uint64(64 - FILTER_BITS)])
+        return maybe[np.isin(found[maybe], self.keys)]
+
+    def best_run(self, item: int, text: np.ndarray, places: list[int]) -> tuple[float, int]:
+        """Similarity and start of the run most like the item that holds one of the places.
+
+        Runs have the item's length; those over an end of the text are cut there.
+        """
+        bag, whole = self.items[item][1], self.totals[item]
+        length, best, k = bag.total(), (0.0, 0), 0
+        while k < len(places):
+            low = places[k] - length + 1
+            while k + 1 < len(places) and places[k + 1] - places[k] < length:
+                k += 1
+            high, k = places[k], k + 1
+            offset = max(low, 0)
+            near = text[offset:high + length].tolist()
+            seen, own, both = Counter(), 0, 0
+            for end in range(low, high + length):
+                if 0 <= end - offset < len(near):
+                    x = near[end - offset]
+                    w = self.weight.get(x, UNIT)
+                    own += w
+                    both += w * (seen[x] < bag[x])
+                    seen[x] += 1
+                start = end - length + 1
+                if start > offset:
+                    x = near[start - 1 - offset]
+                    w = self.weight.get(x, UNIT)
+                    own -= w
+                    seen[x] -= 1
+                    both -= w * (seen[x] < bag[x])
+                if start >= low:
+                    best = max(best, (both / (whole + own - both), -max(start, 0)))
+        return best[0], -best[1]
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -142,16 +125,18 @@ def _searcher(docs, items):
                 found = shingles(hashes, SIZE)
                 if not len(found):
                     continue
-                for item, start in index.value.candidates(found):
-                    n = len(index.value.items[item][1])
-                    doc = int(np.searchsorted(first, start + n // 2, "right")) - 1
-                    a, b = max(start, first[doc]), min(start + n, first[doc + 1] - SIZE + 1)
-                    if b <= a:
-                        continue
-                    alike = index.value.similarity(item, found[a:b])
+                places = {}
+                for at in index.value.hits(found).tolist():
+                    doc = int(np.searchsorted(first, at, "right")) - 1
+                    if at + SIZE <= first[doc + 1]:
+                        for item in index.value.holders[int(found[at])]:
+                            places.setdefault((doc, item), []).append(at - int(first[doc]))
+                for (doc, item), at in places.items():
+                    text = found[first[doc]:first[doc + 1] - SIZE + 1]
+                    alike, start = index.value.best_run(item, text, at)
                     key = ids[row + doc], index.value.items[item][0]
                     if alike >= SIMILARITY and alike > best.get(key, (0, 0))[1]:
-                        best[key] = int(a - first[doc]), alike
+                        best[key] = start, alike
             rows = [(*key, *value) for key, value in best.items()]
             columns = list(zip(*rows)) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays(

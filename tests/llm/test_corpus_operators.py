@@ -179,6 +179,41 @@ def test_benchmark_passages_are_found_wherever_they_start(spark):
     assert all(r.similarity == pytest.approx(1) for r in found)
 
 
+def test_edited_benchmark_passages_equal_all_runs(spark):
+    rng = random.Random(8)
+    items = [(k, " ".join(words(rng, rng.choice([30, 50, 59, 84, 124]), 3000))) for k in range(60)]
+    items += [(60 + k, items[k][1] + " " + " ".join(words(rng, 5))) for k in range(10)]
+    items += [(70, "the " * 60), (71, items[0][1])]
+    rows = []
+    for k, text in items * 3:
+        own = text.split()
+        for at in rng.sample(range(len(own)), rng.randint(1, 3)):
+            own[at] = rng.choice(["edited", "", "two words"])
+        own = own[rng.choice([0, 0, 4]):]
+        rows.append((len(rows), " ".join(words(rng, rng.randrange(90), 3000) + own + words(rng, rng.randrange(90), 3000))))
+
+    def bag(text):
+        own = text.split()
+        return [tuple(own[k:k + 5]) for k in range(len(own) - 4)]
+
+    bags = {k: Counter(bag(text)) for k, text in items}
+    shared = Counter(x for b in bags.values() for x in b)
+    want = {}
+    for i, text in rows:
+        own = bag(text)
+        for k, b in bags.items():
+            n = b.total()
+            for start in range(1 - n, len(own)) if b.keys() & set(own) else ():
+                run = Counter(own[max(start, 0):start + n])
+                both, either = (sum(c / (shared[x] or 1) for x, c in y.items()) for y in (b & run, b | run))
+                if both / either >= 0.8 - 1e-12:
+                    want[i, k] = max(want.get((i, k), 0), both / either)
+    found = find_benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"),
+                                    spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(want) > 50
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(want)
+
+
 def test_language_model_base_scores_and_proper_model(docs, rows):
     held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i, *_ in rows}
     texts = {i: [*split(small(t)), None] for i, t, *_ in rows}
