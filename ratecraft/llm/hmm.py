@@ -1,9 +1,12 @@
 """Language-model scores by a hidden Markov model over word classes.
 
 The model draws a class from the current state and a word from the class by
-its smoothed count. Baum-Welch trains transitions and class emissions: tasks
-sum expected counts over their training tokens, and Spark adds them up. The
-scaled forward recursion then gives each text's exact likelihood.
+its smoothed count. Baum-Welch trains transitions and class emissions until the
+likelihood no longer grows: tasks sum expected counts over their training
+tokens, and Spark adds them up. From states that are nearly alike it would hardly
+move for dozens of passes, so it starts from a model fitted to the counts of
+neighbouring words. The scaled forward recursion then gives each text's exact
+likelihood.
 
 Word counts are exact. The at most ``FREQUENT`` words that hold a large share
 of all tokens are looked up in a broadcast table; the others, which no longer
@@ -24,7 +27,8 @@ from ratecraft.llm.text import LOWER, SPACED, mix, owners, slices, stored, token
 FREQUENT = 1 << 17
 CLASSES = 1024
 STATES = 6
-ROUNDS = 4
+GROUPS = 256         # for neighbour counts: the most common classes, and all others as one
+CONVERGED = 1e-4     # least gain in log likelihood per training token for another pass
 BLOCK = 64           # training tokens that are followed in one go
 END = np.uint64(1)   # stands for the end token; its class is 0
 
@@ -103,14 +107,14 @@ def expected_counts(start, moves, emits, classes):
     flat, posterior = classes.T.ravel(), posterior.reshape(-1, len(start))
     emitted = np.stack([np.bincount(flat, posterior[:, s], CLASSES) for s in range(len(start))])
     after_end = (posterior.reshape(length, rows, -1)[1:][(classes.T == 0)[:-1]]).sum(axis=0)
-    return np.concatenate([after_end, moved.ravel(), emitted.ravel()])
+    return np.concatenate([after_end, moved.ravel(), emitted.ravel(), [np.log(scale).sum()]])
 
 
 def _expectations(model):
     def run(batches):
         start, moves, emits = model.value
         mean = np.full(STATES, 1 / STATES) @ np.linalg.matrix_power(moves, 64)
-        total = np.zeros(STATES * (1 + STATES + CLASSES))
+        total = np.zeros(STATES * (1 + STATES + CLASSES) + 1)
         for batch in batches:
             stream = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2").astype(np.int64)
             whole = len(stream) // BLOCK * BLOCK
@@ -122,21 +126,59 @@ def _expectations(model):
     return run
 
 
-def train(encoded: DataFrame, class_share: np.ndarray):
-    """Start, transition and emission probabilities after ``ROUNDS`` of Baum-Welch."""
-    sc = encoded.sparkSession.sparkContext
-    rng = np.random.default_rng(1)
-    start = np.full(STATES, 1 / STATES)
-    moves = rng.dirichlet(np.full(STATES, 5.0), STATES)
-    emits = class_share * rng.uniform(0.5, 1.5, (STATES, CLASSES))
+def _neighbours(group):
+    """Counts of neighbouring groups; every text follows an end."""
+    def run(batches):
+        total = np.zeros(GROUPS * GROUPS)
+        for batch in batches:
+            stream = group[np.frombuffer(b"".join([b"\0\0", *batch.column(0).to_pylist()]), "<u2")]
+            total += np.bincount(stream[:-1] * GROUPS + stream[1:], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["k", "n"])
+    return run
+
+
+def _summed(training: DataFrame, run, size: int) -> np.ndarray:
+    total = np.zeros(size)
+    for r in training.mapInArrow(run, "k long, n double").groupBy("k").agg(F.sum("n").alias("n")).collect():
+        total[r.k] = r.n
+    return total
+
+
+def fit_neighbours(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Joint shares of neighbouring states, and group emissions, by expectation maximization."""
+    rng, last = np.random.default_rng(1), -np.inf
+    common = counts.sum(axis=0) + 1
+    counts = counts + np.outer(common, common) / common.sum() ** 2
+    joint = rng.dirichlet(np.full(STATES * STATES, 5.0)).reshape(STATES, STATES)
+    emits = common * rng.gamma(0.3, size=(STATES, len(counts))) + 1e-9
     emits /= emits.sum(axis=1, keepdims=True)
-    for _ in range(ROUNDS):
+    while True:
+        expected = emits.T @ joint @ emits
+        likelihood = (counts * np.log(expected)).sum() / counts.sum()
+        if likelihood - last < CONVERGED / 100:
+            return joint, emits
+        last, ratio = likelihood, counts / expected
+        ahead, back = emits @ ratio, emits @ ratio.T
+        emits, joint = emits * (joint @ back + joint.T @ ahead) + 1e-9, joint * (ahead @ emits.T)
+        emits, joint = emits / emits.sum(axis=1, keepdims=True), joint / joint.sum()
+
+
+def train(encoded: DataFrame, class_share: np.ndarray):
+    """Start, transition and emission probabilities once Baum-Welch has converged."""
+    sc, training = encoded.sparkSession.sparkContext, encoded.filter("not held_out").select("classes")
+    group = np.minimum(np.argsort(np.argsort(-class_share, kind="stable")), GROUPS - 1)
+    joint, emits = fit_neighbours(_summed(training, _neighbours(group), GROUPS * GROUPS).reshape(GROUPS, GROUPS))
+    start, moves = joint.sum(axis=1), joint + 1e-6
+    emits = 0.99 * emits[:, group] * class_share / np.bincount(group, class_share)[group] + 0.01 * class_share
+    moves /= moves.sum(axis=1, keepdims=True)
+    last, gain = -np.inf, np.inf
+    while gain > CONVERGED:
         model = sc.broadcast((start, moves, emits))
-        total = np.zeros(STATES * (1 + STATES + CLASSES))
-        for r in (encoded.filter("not held_out").select("classes").mapInArrow(_expectations(model), "k long, n double")
-                  .groupBy("k").agg(F.sum("n").alias("n")).collect()):
-            total[r.k] = r.n
-        start, moves, emits = np.split(total, [STATES, STATES * (1 + STATES)])
+        total = _summed(training, _expectations(model), STATES * (1 + STATES + CLASSES) + 1)
+        start, moves, emits, likelihood = np.split(total, np.cumsum([STATES, STATES * STATES, STATES * CLASSES]))
+        likelihood = likelihood[0] / max(1, emits.sum())
+        last, gain = likelihood, likelihood - last
         start = (start + 0.1) / (start + 0.1).sum()
         moves, emits = moves.reshape(STATES, STATES) + 0.1, emits.reshape(STATES, CLASSES) + 0.1 * class_share
         moves, emits = (x / x.sum(axis=1, keepdims=True) for x in (moves, emits))

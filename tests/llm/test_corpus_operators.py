@@ -230,6 +230,20 @@ def test_language_model_base_scores_and_proper_model(docs, rows):
         assert math.isfinite(r.score) and r.score < 0
 
 
+def test_language_model_learns_from_the_order_of_words(spark):
+    """Texts switch between two vocabularies now and then; counts of single words cannot tell."""
+    rng, rows = random.Random(4), []
+    for i in range(400):
+        own, side = [], 0
+        for _ in range(200):
+            side ^= rng.random() < 0.05
+            own.append(f"{'ab'[side]}{rng.randrange(40)}")
+        rows.append((i, " ".join(own)))
+    got = [r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.held_out]
+    tokens = sum(r.n_tokens for r in got)
+    assert sum(r.score - r.base_score for r in got) / tokens > 0.15
+
+
 def test_grades_order_held_out_documents(spark):
     rng = random.Random(9)
     marks = {0: "awful", 1: "!!", 2: "fine"}
