@@ -1,18 +1,16 @@
 """Removal of passages that an earlier document already has.
 
 A run of lines with at least ``MIN_WORDS`` words is a passage. Every run is
-looked up under its hash, and a document is aligned with the earliest
+looked up under its hash, and a document is compared with the earliest
 holder of each of its runs, so a passage in a thousand documents makes a
-thousand pairs, not a million. Patience alignment of the pair's lines then
-finds the common blocks, which go from the later document.
+thousand pairs, not a million. All passages that the pair has in common, in
+whatever order, go from the later document.
 
 Texts without a shared passage, null and empty ones included, stay as they are.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,65 +61,26 @@ def _runs(batches):
                                          ["doc_id", "run"])
 
 
-def patience(old: list[int], new: list[int]) -> list[tuple[int, int]]:
-    """Longest increasing matching of the lines that occur once on each side."""
-    def once(lines):
-        seen = {}
-        for i, x in enumerate(lines):
-            seen[x] = -1 if x in seen else i
-        return {x: i for x, i in seen.items() if i >= 0 and x}
-    left, right = once(old), once(new)
-    tops, piles, back = [], [], {}
-    for x, j in right.items():
-        if x in left:
-            i = left[x]
-            k = bisect_left(tops, i)
-            back[i, j] = piles[k - 1] if k else None
-            tops[k:k + 1], piles[k:k + 1] = [i], [(i, j)]
-    out, at = [], piles[-1] if piles else None
-    while at:
-        out.append(at)
-        at = back[at]
-    return out[::-1]
-
-
 def common_lines(old: list[int], new: list[int], words: list[int]) -> list[int]:
-    """Lines of ``new`` in blocks that ``old`` has too, with enough words each.
+    """Lines of ``new`` in runs with enough words that ``old`` has too, in any order.
 
-    After each alignment the found blocks go and the rest is aligned again,
-    which also finds blocks in another order. At last, repeated lines are
-    told apart by how often they have come before.
+    Every line of a common run is in one of its shortest runs with enough
+    words, taken from each line on and up to each line.
     """
-    def numbered(lines):
-        seen, out = {}, []
-        for x in lines:
-            seen[x] = seen.get(x, 0) + 1
-            out.append((x, seen[x]) if x else None)
-        return out
-
-    rest, gone = list(new), []
-    for label in (list, numbered):
-        while True:
-            found, a, b = set(), label(old), label(rest)
-            for i, j in patience(a, b):
-                if j in found:
-                    continue
-                first, last = 0, 1
-                while i + first > 0 and j + first > 0 and rest[j + first - 1] and old[i + first - 1] == rest[j + first - 1]:
-                    first -= 1
-                while i + last < len(old) and j + last < len(rest) and rest[j + last] and old[i + last] == rest[j + last]:
-                    last += 1
-                if sum(words[j + first:j + last]) >= MIN_WORDS:
-                    found.update(range(j + first, j + last))
-            if not found:
-                break
-            gone += found
-            for j in found:
-                rest[j] = None
-    return sorted(gone)
-
-
-def _aligned(batches):
+    size = dict(zip(new, words))
+
+    def runs(lines):
+        total = np.cumsum([0, *(size.get(x, MIN_WORDS) for x in lines)])
+        ends = np.searchsorted(total, total[:-1] + MIN_WORDS).tolist()
+        starts = (np.searchsorted(total, total[1:] - MIN_WORDS, "right") - 1).tolist()
+        return {*((a, b) for a, b in enumerate(ends) if b <= len(lines)),
+                *((a, b) for b, a in enumerate(starts, 1) if a >= 0)}
+
+    held = {tuple(old[a:b]) for a, b in runs(old)}
+    return sorted({j for a, b in runs(new) if tuple(new[a:b]) in held for j in range(a, b)})
+
+
+def _compared(batches):
     for batch in batches:
         rows = [[places[j] for j in common_lines(old, new, words)]
                 for new, words, places, old in zip(*(batch.column(i).to_pylist() for i in range(1, 5)))]
@@ -154,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     old = lines.selectExpr("doc_id holder", "lines old")
     gone = (pairs.join(lines, "doc_id").join(old, "holder")
             .select("doc_id", "lines", "words", "places", "old")
-            .mapInArrow(_aligned, "doc_id long, gone array<int>")
+            .mapInArrow(_compared, "doc_id long, gone array<int>")
             .groupBy("doc_id").agg(F.flatten(F.collect_list("gone")).alias("gone")))
     return docs.join(stored(gone, "repeated-lines"), "doc_id", "left").select("doc_id", "text", "gone") \
         .mapInArrow(_edited, "doc_id long, text string, n_removed long")

@@ -22,7 +22,7 @@ from ratecraft.llm.decontamination import find_benchmark_passages
 from ratecraft.llm.grading import grade_documents
 from ratecraft.llm.hmm import score_texts
 from ratecraft.llm.licenses import scan_licenses
-from ratecraft.llm.line_dedup import remove_repeated_passages
+from ratecraft.llm.line_dedup import common_lines, remove_repeated_passages
 from ratecraft.llm.minhash import near_duplicates
 from ratecraft.llm.quality_rules import apply_quality_rules
 from ratecraft.llm.urls import judge_urls
@@ -168,6 +168,26 @@ def test_repeated_passages_stay_only_in_the_first_document(spark):
     assert got == {1: rows[0][1], 2: f"{hidden}\nsecond", 3: "third", 4: "first\nend", 5: None, 6: "", 7: "x\ny\n", 8: ""}
 
 
+def test_passages_go_in_whatever_order_lines_are_shared(spark):
+    passage = " ".join(f"word{k}" for k in range(25))
+    rows = [(1, f"menu\nx\n{passage}"), (2, f"{passage}\ny\nmenu")]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "y\nmenu"}
+
+
+def test_common_lines_equal_all_common_runs():
+    rng = random.Random(2)
+    for _ in range(300):
+        size = [0, *(rng.choice([1, 3, 8, 25]) for _ in range(9))]
+        old, new = ([rng.randint(1, 9) for _ in range(rng.randrange(30))] for _ in range(2))
+        at = rng.randrange(len(old) + 1)
+        new += old[at:at + 6] + new[:3]
+        runs = {tuple(old[a:b]) for a in range(len(old)) for b in range(a + 1, len(old) + 1)}
+        want = {j for a in range(len(new)) for b in range(a + 1, len(new) + 1)
+                if tuple(new[a:b]) in runs and sum(size[x] for x in new[a:b]) >= 20 for j in range(a, b)}
+        assert common_lines(old, new, [size[x] for x in new]) == sorted(want)
+
+
 def test_benchmark_passages_are_found_wherever_they_start(spark):
     rng = random.Random(3)
     items = [(k, " ".join(words(rng, 14 + k, 3000))) for k in range(46)] + [(99, None), (98, "short one")]
