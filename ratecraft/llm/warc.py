@@ -2,7 +2,8 @@
 
 Every record is a gzip member of its own. The reader checks each member and
 record; after a failed check it searches for the next valid member or version
-line, goes on from there, and reports the skipped bytes as a gap.
+line, goes on from there, and reports the skipped bytes as a gap. The same holds
+for the records inside a member, whose rows all have the member's place.
 
 Pages with a null html have an empty payload, those with a null url no target.
 """
@@ -25,6 +26,7 @@ REVISIT_BYTES = 100          # smaller payloads are always stored
 RECORDS_PER_FILE = 1000      # a reading task holds one file in memory
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 START = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
+INNER_START = re.compile(re.escape(VERSION))
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 RECORD = ("file string, offset long, length long, error string, record_type string, record_id string, "
           "refers_to string, target_uri string, payload binary, payload_bytes long, payload_digest string")
@@ -116,30 +118,28 @@ def _content(fields: dict, block: bytes) -> tuple:
     return payload, len(payload), found
 
 
-def salvage(data: bytes):
+def salvage(data: bytes, start: re.Pattern = START):
     """Yield (offset, length, error, fields, content) for records and gaps, in order."""
     at, gap, why = 0, None, ""
     while at < len(data):
         try:
-            if data.startswith(MEMBER, at):
+            if start is START and data.startswith(MEMBER, at):
                 plain, end = _inflate(data, at)
-                parts, inner = [], 0
-                while inner < len(plain):
-                    fields, block, inner = _parse(plain, inner)
-                    parts.append((fields, _content(fields, block)))
+                parts = [(error and f"{error} (bytes {a} to {a + n} of the member's content)", fields, content)
+                         for a, n, error, fields, content in salvage(plain, INNER_START)]
             else:
                 fields, block, end = _parse(data, at)
-                parts = [(fields, _content(fields, block))]
+                parts = [(None, fields, _content(fields, block))]
         except (ValueError, zlib.error) as e:
             gap, why = (at, str(e)) if gap is None else (gap, why)
-            following = START.search(data, at + 1)
+            following = start.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if gap is not None:
             yield gap, at - gap, why, {}, (None, None, None)
             gap = None
-        for fields, content in parts:
-            yield at, end - at, None, fields, content
+        for error, fields, content in parts:
+            yield at, end - at, error, fields, content
         at = end
     if gap is not None:
         yield gap, len(data) - gap, why, {}, (None, None, None)

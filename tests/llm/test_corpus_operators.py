@@ -311,6 +311,18 @@ def test_salvage_goes_on_after_damage():
     assert sum(n for _, n, _, _ in found) == len(data) and found[1][:2] == (len(members[0]), len(broken))
 
 
+def test_salvage_keeps_the_good_records_of_a_member():
+    """The damage is made for the test."""
+    records = [warc.record(k, "http://a/", f"page {k}", hashlib.sha256(f"page {k}".encode()).hexdigest(), None) for k in range(4)]
+    records[1] = records[1].replace(b"page 1", b"page X")
+    data = gzip.compress(b"".join(records)) + gzip.compress(records[0])
+    found = list(warc.salvage(data))
+    assert [f.get("warc-record-id") for *_, f, _ in found] == \
+        ["<urn:page:0>", None, "<urn:page:2>", "<urn:page:3>", "<urn:page:0>"]
+    a = len(records[0])
+    assert found[1][2] == f"wrong payload digest (bytes {a} to {a + len(records[1])} of the member's content)"
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
