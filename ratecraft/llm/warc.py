@@ -89,7 +89,7 @@ def _parse(data: bytes, at: int) -> tuple[dict, bytes, int]:
     """Fields, block and end of the record at ``at``; ValueError if a check fails."""
     if data[at:at + len(VERSION)] != VERSION:
         raise ValueError("no version line")
-    head = data.find(b"\r\n\r\n", at, at + 65536)
+    head = data.find(b"\r\n\r\n", at)
     if head < 0:
         raise ValueError("no end of the header")
     fields = {k.strip().lower(): v.strip() for k, _, v in

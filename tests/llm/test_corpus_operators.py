@@ -323,6 +323,12 @@ def test_salvage_keeps_the_good_records_of_a_member():
     assert found[1][2] == f"wrong payload digest (bytes {a} to {a + len(records[1])} of the member's content)"
 
 
+def test_pages_with_long_urls_are_read():
+    url = "http://a/" + "x" * 200_000
+    (_, _, error, fields, content), = warc.salvage(gzip.compress(warc.record(1, url, "", hashlib.sha256().hexdigest(), None)))
+    assert error is None and fields["warc-target-uri"] == url and content[0] == b""
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
