@@ -29,23 +29,38 @@ UNIT = math.lcm(*range(1, 25))   # weight of one item's own shingle; shares of i
 FILTER_BITS = 20
 
 
+def item_shingles(texts: pa.Array) -> list[np.ndarray]:
+    """Shingles of every text, none for texts that are too short."""
+    out = []
+    for _, _, data, offsets in slices(texts):
+        hashes, _, _, first = tokens(LOWER[data], offsets, SPACED)
+        out += [shingles(hashes[a:b], SIZE) for a, b in zip(first[:-1], first[1:])]
+    return out
+
+
+class Weights:
+    """Weight of any shingle: ``UNIT``, divided among the items that share it."""
+
+    def __init__(self, shared: np.ndarray, items: np.ndarray):
+        order = np.argsort(shared)
+        self.shared = np.append(shared[order], np.uint64(2 ** 64 - 1))
+        self.each = np.append(UNIT // items[order], UNIT)
+
+    def __call__(self, found: np.ndarray) -> list[int]:
+        at = np.searchsorted(self.shared, found)
+        return np.where(self.shared[at] == found, self.each[at], UNIT).tolist()
+
+
 class ItemIndex:
     """The items' shingles, and which items are looked up by which of them."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], weigh: Weights):
         self.items, self.totals, self.holders = [], [], {}
-        column = pa.array([text for _, text in items], pa.string())
-        row = 0
-        for _, _, data, offsets in slices(column):
-            hashes, _, _, first = tokens(LOWER[data], offsets, SPACED)
-            for a, b in zip(first[:-1], first[1:]):
-                if b - a >= SIZE:
-                    self.items.append((items[row][0], Counter(shingles(hashes[a:b], SIZE).tolist())))
-                row += 1
-        shared = Counter(x for _, bag in self.items for x in bag)
-        self.weight = {x: UNIT // n for x, n in shared.items() if n > 1}
+        for (item, _), found in zip(items, item_shingles(pa.array([text for _, text in items], pa.string()))):
+            if len(found):
+                self.items.append((item, Counter(found.tolist())))
         for k, (_, bag) in enumerate(self.items):
-            weights = {x: self.weight.get(x, UNIT) for x in bag}
+            weights = dict(zip(bag, weigh(np.array(list(bag), np.uint64))))
             self.totals.append(sum(weights[x] * n for x, n in bag.items()))
             lacking = (1 - SIMILARITY) * self.totals[k] * (1 + 1e-9)
             for x in sorted(bag, key=lambda x: (-weights[x], x)):
@@ -62,7 +77,7 @@ class ItemIndex:
         maybe = np.flatnonzero(self.filter[found >> np.uint64(64 - FILTER_BITS)])
         return maybe[np.isin(found[maybe], self.keys)]
 
-    def best_run(self, item: int, text: np.ndarray, places: list[int]) -> tuple[float, int]:
+    def best_run(self, item: int, text: np.ndarray, places: list[int], weigh: Weights) -> tuple[float, int]:
         """Similarity and start of the run most like the item that holds one of the places.
 
         Runs have the item's length; those over an end of the text are cut there.
@@ -75,19 +90,18 @@ class ItemIndex:
                 k += 1
             high, k = places[k], k + 1
             offset = max(low, 0)
-            near = text[offset:high + length].tolist()
+            near = text[offset:high + length]
+            weights, near = weigh(near), near.tolist()
             seen, own, both = Counter(), 0, 0
             for end in range(low, high + length):
                 if 0 <= end - offset < len(near):
-                    x = near[end - offset]
-                    w = self.weight.get(x, UNIT)
+                    x, w = near[end - offset], weights[end - offset]
                     own += w
                     both += w * (seen[x] < bag[x])
                     seen[x] += 1
                 start = end - length + 1
                 if start > offset:
-                    x = near[start - 1 - offset]
-                    w = self.weight.get(x, UNIT)
+                    x, w = near[start - 1 - offset], weights[start - 1 - offset]
                     own -= w
                     seen[x] -= 1
                     both -= w * (seen[x] < bag[x])
@@ -100,22 +114,34 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and item found in it: place in words and similarity.
 
     Items go to the executors in blocks of about ``ITEMS_PER_PASS``, each with
-    one pass over the documents, so memory does not grow with the benchmark.
+    one pass over the documents. Only the table of shingles that several items
+    share, 16 bytes each, grows with the benchmark.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
+    shared = (benchmark.select("text").mapInArrow(_distinct_shingles, "shingle long").groupBy("shingle")
+              .agg(F.count("*").alias("n")).filter("n > 1").toPandas())
+    weigh = Weights(shared["shingle"].to_numpy(np.int64).view(np.uint64), shared["n"].to_numpy(np.int64))
+    sent = docs.sparkSession.sparkContext.broadcast(weigh)
     found = None
     for k in range(passes):
         block = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         items = [(r.item_id, r.text) for r in block.select("item_id", "text").collect()]
-        part = docs.mapInArrow(_searcher(docs, items),
+        part = docs.mapInArrow(_searcher(docs, ItemIndex(items, weigh), sent),
                                "doc_id long, item_id long, first_word long, similarity double")
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _searcher(docs, items):
-    index = docs.sparkSession.sparkContext.broadcast(ItemIndex(items))
+def _distinct_shingles(batches):
+    for batch in batches:
+        found = [np.unique(x) for x in item_shingles(batch.column(0))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))],
+                                         ["shingle"])
+
+
+def _searcher(docs, index, weigh):
+    index = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches):
         for batch in batches:
@@ -133,7 +159,7 @@ def _searcher(docs, items):
                             places.setdefault((doc, item), []).append(at - int(first[doc]))
                 for (doc, item), at in places.items():
                     text = found[first[doc]:first[doc + 1] - SIZE + 1]
-                    alike, start = index.value.best_run(item, text, at)
+                    alike, start = index.value.best_run(item, text, at, weigh.value)
                     key = ids[row + doc], index.value.items[item][0]
                     if alike >= SIMILARITY and alike > best.get(key, (0, 0))[1]:
                         best[key] = start, alike

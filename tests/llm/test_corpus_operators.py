@@ -16,7 +16,7 @@ from collections import Counter
 
 import pytest
 
-from ratecraft.llm import warc
+from ratecraft.llm import decontamination, warc
 from ratecraft.llm.bpe import encode_documents
 from ratecraft.llm.decontamination import find_benchmark_passages
 from ratecraft.llm.grading import grade_documents
@@ -199,7 +199,9 @@ def test_benchmark_passages_are_found_wherever_they_start(spark):
     assert all(r.similarity == pytest.approx(1) for r in found)
 
 
-def test_edited_benchmark_passages_equal_all_runs(spark):
+@pytest.mark.parametrize("items_per_pass", [10_000, 30])
+def test_edited_benchmark_passages_equal_all_runs(spark, monkeypatch, items_per_pass):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", items_per_pass)
     rng = random.Random(8)
     items = [(k, " ".join(words(rng, rng.choice([30, 50, 59, 84, 124]), 3000))) for k in range(60)]
     items += [(60 + k, items[k][1] + " " + " ".join(words(rng, 5))) for k in range(10)]
