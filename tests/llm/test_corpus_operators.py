@@ -21,7 +21,7 @@ from ratecraft.llm.bpe import encode_documents
 from ratecraft.llm.decontamination import find_benchmark_passages
 from ratecraft.llm.grading import grade_documents
 from ratecraft.llm.hmm import score_texts
-from ratecraft.llm.licenses import scan_licenses
+from ratecraft.llm.licenses import TEMPLATES, Template, scan_licenses, word_hashes
 from ratecraft.llm.line_dedup import common_lines, remove_repeated_passages
 from ratecraft.llm.minhash import near_duplicates
 from ratecraft.llm.quality_rules import apply_quality_rules
@@ -118,6 +118,16 @@ def test_license_phrases_and_templates(docs, rows):
     assert got[12 * 7].labels == "mit,mit-notice" and got[13 * 7].labels == "apache,apache-2.0,mit"
 
 
+def test_license_texts_match_only_as_a_whole():
+    for name in ("mit-text", "bsd-2-clause-text", "bsd-3-clause-text"):
+        template = Template(TEMPLATES[name])
+        whole = re.sub(r"\{\d+\}", "the authors and their friends", re.sub(r"[\[\]]", "", TEMPLATES[name]))
+        assert template.match(word_hashes(whole)) == 1
+        assert template.match(word_hashes(re.sub(r"\[[^\]]*\]", "", TEMPLATES[name]).replace("{20}", "anyone"))) == 1
+        assert template.match(word_hashes(whole.replace("notice", "nothing"))) < 1
+        assert template.match(word_hashes(" ".join(whole.split()[:40]))) < 0.5
+
+
 def families():
     """Made-up families of texts, each a few edits from a random earlier one: chains, stars and near misses."""
     rng, rows = random.Random(5), []
