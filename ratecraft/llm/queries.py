@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.bpe import encode_documents
 from ratecraft.llm.decontamination import find_benchmark_passages
+from ratecraft.llm.filter_audit import audit_filters
 from ratecraft.llm.grading import grade_documents
 from ratecraft.llm.hmm import score_texts
 from ratecraft.llm.licenses import scan_licenses
 from ratecraft.llm.line_dedup import remove_repeated_passages
 from ratecraft.llm.minhash import near_duplicates
+from ratecraft.llm.page_text import extract_texts
 from ratecraft.llm.quality_rules import apply_quality_rules
+from ratecraft.llm.token_alignment import align_tokens
 from ratecraft.llm.warc import archive_round_trip
 from ratecraft.sources import table_path
 
@@ -26,8 +29,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -74,3 +77,15 @@ def passage_dedup(spark, data_dir):
 
 def language_model_scores(spark, data_dir):
     return score_texts(table(spark, data_dir, "documents"))
+
+
+def token_links(spark, data_dir):
+    return align_tokens(table(spark, data_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def filter_overlaps(spark, data_dir):
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def page_texts(spark, data_dir):
+    return extract_texts(table(spark, data_dir, "pages"))
