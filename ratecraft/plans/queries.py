@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import (
     approx,
+    backtest,
     bias,
     catalogue,
     context,
@@ -20,8 +21,10 @@ from ratecraft.operators import (
     factorization,
     feed,
     history,
+    hit_rate,
     ingest,
     profile,
+    similarity,
     split,
     tuning,
 )
@@ -455,6 +458,54 @@ def honest_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(on_holdout).cast("double").alias("rmse_tuned_on_holdout"))
 
 
+# Neighbouring movies, top lists and errors over time.
+
+def _movie_pairs(d: RatingData) -> DataFrame:
+    """Similarities of all pairs of movies, written as ``movie_pairs``."""
+    d.ws.write(similarity.movie_pairs(d.train), "movie_pairs")
+    return d.ws.read("movie_pairs")
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies per movie that the same users rate alike, written as ``similar_movies``."""
+    d = _data(spark, data_dir)
+    d.ws.write(similarity.similar_movies(_movie_pairs(d)), "similar_movies")
+    return d.ws.read("similar_movies")
+
+
+def neighbourhood_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions from each user's own ratings of similar movies; also writes the leaderboard row."""
+    d = _data(spark, data_dir)
+    effects = bias.fit_regularized(d.train, d.mu_train)
+    d.ws.write(similarity.predict_from_neighbours(d.test, d.train, _movie_pairs(d), d.mu_train, *effects),
+               "neighbourhood_predictions")
+    scored = d.ws.read("neighbourhood_predictions")
+    _write_board_row(d, "neighbourhood", scored.agg(evaluation.rmse_column().alias("rmse")))
+    return scored
+
+
+def _write_board_row(d: RatingData, method: str, error: DataFrame) -> None:
+    """Write or replace a method's row of the leaderboard table; ``error`` has one row with ``rmse``."""
+    none = F.lit(None).cast("double")
+    d.ws.upsert_rows(error.select("rmse", none.alias("item_penalty"), none.alias("user_penalty"),
+                                  F.lit(method).alias("method")), "leaderboard_rows", "method")
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the penalized effects on each year's ratings, fitted on the years before."""
+    d = _data(spark, data_dir)
+    d.ws.write(backtest.rolling_backtest(d.m), "rolling_backtest")
+    return d.ws.read("rolling_backtest")
+
+
+def top_ten_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test ratings whose movie is in its user's top ten, by popularity and by penalized effect."""
+    d = _data(spark, data_dir)
+    movies = bias.item_effects(d.train, d.mu_train, bias.DEFAULT_ITEM_PENALTY)
+    return hit_rate.top_list_hits(d.train, d.test,
+                                  movies.selectExpr("movie_id", "n popularity", "b_i regularized"))
+
+
 # Approximate answers.
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

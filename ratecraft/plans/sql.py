@@ -3,8 +3,8 @@
 rating_feed). Each statement states what its query returns; the constants
 live beside the operators they describe."""
 
-from ratecraft.operators import (bias, catalogue, context, factorization, feed, history, ingest, profile, split,
-                                 tuning)
+from ratecraft.operators import (backtest, bias, catalogue, context, factorization, feed, history, hit_rate, ingest,
+                                 profile, similarity, split, tuning)
 from ratecraft.plans import feed_sql, leaderboards_sql
 
 REFERENCE_SQL: dict[str, str] = {
@@ -63,6 +63,10 @@ REFERENCE_SQL: dict[str, str] = {
     "genre_effects": context.GENRE_EFFECTS_SQL,
     "user_genre_effects": context.USER_GENRE_EFFECTS_SQL,
     "time_effects": context.TIME_EFFECTS_SQL,
+    "similar_movies": similarity.SIMILAR_MOVIES_SQL,
+    "neighbourhood_model_job": similarity.NEIGHBOURHOOD_MODEL_SQL,
+    "rolling_backtest": backtest.ROLLING_BACKTEST_SQL,
+    "top_ten_hit_rate": hit_rate.TOP_TEN_HIT_RATE_SQL,
     "rating_triples": "WITH " + split.SPLIT_CTE + factorization.RATING_TRIPLES_SQL_BODY,
     "stream_feed_ingest": feed_sql.STREAM_FEED_INGEST_SQL,
     "stream_feed_upsert": feed_sql.STREAM_FEED_UPSERT_SQL,
