@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators import ingest, split
 from ratecraft.operators.profile import mean_rating
 from ratecraft.plans.workspace import Workspace
-from ratecraft.sources import read_feed, read_raw_ratings, table_path
+from ratecraft.sources import files_stamp, read_feed, read_raw_ratings, table_path
 
 MODELLING = "modelling_ratings"
 HOLDOUT = "holdout_ratings"
@@ -30,17 +30,6 @@ _lock = threading.RLock()
 _instances: dict[tuple, "RatingData"] = {}
 
 
-def _modification_stamp(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return -1
-    status = fs.getFileStatus(p)
-    return int(status.getModificationTime()) * 1000 + int(status.getLen() % 1000)
-
-
 class RatingData:
     """Clean tables of one raw data folder."""
 
@@ -52,7 +41,7 @@ class RatingData:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "RatingData":
-        stamp = tuple(_modification_stamp(spark, table_path(data_dir, t))
+        stamp = tuple(files_stamp(spark, table_path(data_dir, t))
                       for t in (MODELLING, HOLDOUT))
         key = (id(spark._jsparkSession), data_dir.rstrip("/"), stamp)
         with _lock:

@@ -1,19 +1,28 @@
 """Readers that enforce the declared schemas.
 
 A Parquet scan with a user schema silently fills a missing column with
-nulls, so the file's own schema (read from the footers only) is checked
-against the declared one first: every declared column must be present with
-the declared type. Extra columns are ignored and pruned from the scan.
+nulls, so the schemas in the footers of all files are checked against the
+declared one first: every declared column must be present with the declared
+type. Extra columns are ignored and pruned from the scan. Times must be stored
+as instants; local times without a zone are refused.
 """
 
 from __future__ import annotations
 
+import hashlib
+import itertools
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ratecraft.sources.schema import FEED_SCHEMA, RATING_COLUMNS, RAW_RATINGS_SCHEMA
 
 
+FOOTERS_AT_ONCE = 1000
+
+
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or stores one with another type."""
 
@@ -23,13 +32,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _types_match(declared: T.DataType, stored: T.DataType) -> bool:
-    if isinstance(declared, T.TimestampType):
-        # Instants may be stored with or without the UTC adjustment flag.
-        return isinstance(stored, (T.TimestampType, T.TimestampNTZType))
-    return declared == stored
-
-
 def check_schema(stored: T.StructType, declared: T.StructType, source: str) -> None:
     by_name = {f.name.lower(): f for f in stored.fields}
     problems = []
@@ -37,7 +39,7 @@ def check_schema(stored: T.StructType, declared: T.StructType, source: str) -> N
         found = by_name.get(field.name.lower())
         if found is None:
             problems.append(f"missing column {field.name}")
-        elif not _types_match(field.dataType, found.dataType):
+        elif field.dataType != found.dataType:
             problems.append(
                 f"column {field.name} is {found.dataType.simpleString()}, "
                 f"expected {field.dataType.simpleString()}")
@@ -45,28 +47,62 @@ def check_schema(stored: T.StructType, declared: T.StructType, source: str) -> N
         raise SchemaMismatch(f"{source}: " + "; ".join(problems))
 
 
+def _data_files(spark: SparkSession, path: str):
+    """Status of every data file at or under ``path``, as Spark's readers choose them."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    while found.hasNext():
+        status = found.next()
+        below = status.getPath().toUri().getPath()[len(root.toUri().getPath()):]
+        if not any(part.startswith(("_", ".")) for part in below.split("/")):
+            yield status
+
+
+def files_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever data files under ``path`` come, go or change."""
+    try:
+        files = sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in _data_files(spark, path))
+    except Py4JJavaError as e:
+        if "FileNotFoundException" in str(e.java_exception):
+            return ""
+        raise
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
+def check_parquet_files(spark: SparkSession, paths: Sequence[str], declared: T.StructType) -> None:
+    """Refuse ``paths`` if any Parquet file there departs from the declared schema.
+
+    Footers are read in parallel, ``FOOTERS_AT_ONCE`` at a time, and each
+    different schema found in them is compared once.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = (status for path in paths for status in _data_files(spark, path))
+    checked = set()
+    while some := list(itertools.islice(files, FOOTERS_AT_ONCE)):
+        batch = jvm.java.util.ArrayList()
+        for status in some:
+            batch.add(status)
+        for footer in jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, batch, True):
+            stored = footer.getParquetMetadata().getFileMetaData().getSchema().toString()
+            if stored not in checked:
+                file = footer.getFile().toString()
+                check_schema(spark.read.parquet(file).schema, declared, file)
+                checked.add(stored)
+
+
 def read_declared(spark: SparkSession, path: str, declared: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``declared`` after checking the stored schema.
 
-    Parquet carries its schema, so it is compared before any row is read.
+    Parquet carries its schema, so every file's is compared before any row is read.
     CSV has none: the header must name every declared column, and values are
     parsed with the declared types (a value that does not parse fails the
     read, ``mode=FAILFAST``).
     """
     if fmt == "parquet":
-        stored = spark.read.parquet(path).schema
-        check_schema(stored, declared, path)
-        timestamp_ntz = {f.name.lower() for f in stored.fields
-                         if isinstance(f.dataType, T.TimestampNTZType)}
-        read_schema = T.StructType([
-            T.StructField(f.name, T.TimestampNTZType() if f.name.lower() in timestamp_ntz
-                          else f.dataType, f.nullable)
-            for f in declared.fields])
-        df = spark.read.schema(read_schema).parquet(path)
-        for name in timestamp_ntz:
-            df = df.withColumn(name, df[name].cast(T.TimestampType()))
-        return df
+        check_parquet_files(spark, [path], declared)
+        return spark.read.schema(declared).parquet(path)
     if fmt == "csv":
         header = spark.read.option("header", True).csv(path).columns
         present = {c.lower() for c in header}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions import dense_index
 from ratecraft.operators import ingest, split
-from ratecraft.sources import SchemaMismatch, load_ratings, read_raw_ratings
+from ratecraft.sources import SchemaMismatch, files_stamp, load_ratings, read_raw_ratings
 from ratecraft.sources.schema import RAW_RATINGS_SCHEMA
 
 T0 = dt.datetime(2005, 1, 1)
@@ -113,6 +113,27 @@ def test_schema_is_enforced(spark, raw):
         read_raw_ratings(spark, mistyped)
 
 
+@pytest.mark.parametrize("place", [0, 1, 2])
+@pytest.mark.parametrize("spoil", [lambda df: df.drop("genres"),
+                                   lambda df: df.withColumn("movie_id", F.col("movie_id").cast("int")),
+                                   lambda df: df.withColumn("rated_at", F.col("rated_at").cast("timestamp_ntz"))],
+                         ids=["missing", "mistyped", "local time"])
+def test_one_bad_file_is_refused_wherever_it_stands(spark, raw, place, spoil):
+    folder = tempfile.mkdtemp(prefix="ratecraft-parts-")
+    for k in range(3):
+        (spoil(raw) if k == place else raw).coalesce(1).write.parquet(os.path.join(folder, f"part-{k}"))
+    with pytest.raises(SchemaMismatch, match=f"part-{place}"):
+        load_ratings(spark, folder)
+
+
+def test_new_files_are_noticed(spark, raw):
+    path = _write(spark, raw, "grows.parquet")
+    before = files_stamp(spark, path)
+    assert before == files_stamp(spark, path) != files_stamp(spark, path + "-missing")
+    raw.write.mode("append").parquet(path)
+    assert files_stamp(spark, path) != before
+
+
 def test_csv_source_reads_with_declared_types(spark, raw):
     path = os.path.join(tempfile.mkdtemp(prefix="ratecraft-csv-"), "r.csv")
     raw.write.option("header", True).csv(path)
