@@ -618,7 +618,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid feed events, each exactly once, as kept by the stream."""
     job = _run_stream(spark, data_dir, "stream_ingest")
     events = job.events()
-    job.ws.write(feed.feed_quarantine(events.drop("bucket")), "stream_ingest/quarantine")
+    job.ws.write(feed.feed_quarantine(events), "stream_ingest/quarantine")
     return job.valid_events()
 
 

@@ -14,23 +14,21 @@ far) and, per batch:
    movies or days of the old and new kept copies) from the valid kept
    events of those keys, and for the current ratings also from the base
    table M. Each derived table has its own copy of the valid kept events,
-   partitioned by the same key bucket, so a batch reads only the buckets
-   it touches instead of every event seen so far.
-
-Tables are partitioned by a hash bucket of their key. A batch writes the new
-content of the buckets it touched to a staging folder and then replaces
-exactly those partitions (dynamic partition overwrite), so the cost per
-batch follows the touched buckets, and a batch replayed after a failure
-rewrites the same content. Every rewritten bucket also holds one marker row
-with a null key, so a bucket whose rows all went away is still replaced;
-readers skip the markers. Progress lives in the stream's checkpoint, so a
-restart neither loses nor repeats a batch's effect.
+   bucketed by the same key, so a batch reads only the buckets it touches
+   instead of every event seen so far.
+
+All tables of a job switch to their new version in one step at the end of a
+batch (``VersionedTables``). A batch that fails anywhere before it has changed
+nothing, and progress lives in the stream's checkpoint, so its replay neither
+loses nor repeats an effect. The number of buckets is stored with the tables;
+a job started with another number first deals all tables out anew.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +44,16 @@ from ratecraft.operators.feed import (
     with_canonical_action,
 )
 from ratecraft.plans.workspace import Workspace
+from ratecraft.session import stored
+from ratecraft.sources import check_parquet_files
 from ratecraft.sources.schema import FEED_COLUMNS, FEED_SCHEMA
+from ratecraft.streaming.versions import VersionedTables
 
 DEFAULT_BUCKETS = 16
 
+EVENTS = "events"
+SOURCE_FILE = "source_file"
+
 # Derived tables a stream can maintain besides its events table.
 CURRENT_RATINGS = "current_ratings"
 ITEM_STATS = "item_feed_stats"
@@ -61,7 +65,8 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     """The feed folder (or a single file) as a stream with the declared schema.
 
     A file stream watches a folder; a single file is read as its folder with
-    a file-name filter.
+    a file-name filter. Each row names its file, so that the job can refuse
+    files with a missing or mistyped column, which the scan would fill with nulls.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
@@ -70,8 +75,10 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
-    return reader.parquet(path)
+        rows = reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    else:
+        rows = reader.parquet(path)
+    return rows.select(*FEED_COLUMNS, F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 
 def bucket_of(cols: Sequence[str], buckets: int) -> F.Column:
@@ -106,6 +113,21 @@ def daily_counts(events: DataFrame) -> DataFrame:
         .alias("n_delete"))
 
 
+@dataclass(frozen=True)
+class Derived:
+    """A table with one row per ``key``, recomputed from the valid events of that key."""
+    key: tuple[str, ...]
+    compute: Callable[["FeedStreamJob", DataFrame, DataFrame], DataFrame]   # job, events, keys
+
+
+DERIVED = {
+    CURRENT_RATINGS: Derived(tuple(KEY), lambda job, events, keys: apply_feed(
+        job.base.join(keys, KEY, "left_semi"), events.select(*FEED_COLUMNS))),
+    ITEM_STATS: Derived(("movie_id",), lambda job, events, keys: item_stats(events)),
+    DAILY_COUNTS: Derived(("day",), lambda job, events, keys: daily_counts(events.drop("day"))),
+}
+
+
 class FeedStreamJob:
     """Runs the feed stream and maintains its tables in ``ws`` under ``name``.
 
@@ -124,172 +146,88 @@ class FeedStreamJob:
         self.derived = tuple(derived)
         self.base = base
         self.buckets = buckets
-
-    def table(self, what: str) -> str:
-        return f"{self.name}/{what}"
+        self.tables = VersionedTables(ws.spark, ws.path(name))
 
     @property
     def checkpoint_location(self) -> str:
         return self.ws.path(f"{self.name}/_checkpoint")
 
-    # Tables.
     def events(self) -> DataFrame:
         """All kept copies so far, valid or not, with the action canonical."""
-        if self.ws.exists(self.table("events")):
-            return self._stored("events", "event_id")
-        return self.spark.createDataFrame([], FEED_SCHEMA).withColumn(
-            "bucket", F.lit(None).cast("int"))
-
-    def _stored(self, what: str, key: str) -> DataFrame:
-        """A bucketed table without its marker rows."""
-        return self.ws.read(self.table(what)).filter(F.col(key).isNotNull())
+        return self._read(EVENTS, self.spark.createDataFrame([], FEED_SCHEMA))
 
     def valid_events(self) -> DataFrame:
         return self.events().filter(is_valid_event()).select(*FEED_COLUMNS)
 
     def read(self, what: str) -> DataFrame:
-        key = {CURRENT_RATINGS: "user_id", ITEM_STATS: "movie_id"}.get(what)
-        table = self._stored(what, key) if key else self.ws.read(self.table(what))
-        return table.drop("bucket")
-
-    def _replace(self, what: str, content: DataFrame, buckets: list[int] | None = None) -> None:
-        """Stage ``content`` and swap it in for the ``buckets`` it replaces.
-
-        Without ``buckets`` the table is not partitioned and is replaced whole.
-        """
-        staging = self.ws.path(f"{self.name}/_staging/{what}-{uuid.uuid4().hex}")
-        if buckets is not None:
-            markers = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
-            content = content.unionByName(markers, allowMissingColumns=True)
-        content.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        target = self.ws.path(self.table(what))
-        writer = staged.write.mode("overwrite")
-        if buckets is not None:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-        writer.parquet(target)
-        _delete(self.spark, staging)
-
-    def _initialize(self) -> None:
-        """Seed the current ratings with the base table on the first start."""
-        if CURRENT_RATINGS in self.derived and not self.ws.exists(self.table(CURRENT_RATINGS)):
+        """A derived table."""
+        none = self.spark.createDataFrame([], FEED_SCHEMA).withColumn("day", utc_day("rated_at"))
+        empty = DERIVED[what].compute(self, none, none.select(*DERIVED[what].key).limit(0))
+        return self._read(what, empty)
+
+    def _read(self, table: str, otherwise: DataFrame, buckets: Sequence[int] | None = None) -> DataFrame:
+        found = self.tables.read(table, buckets)
+        return otherwise.limit(0) if found is None else found
+
+    def prepare(self) -> None:
+        """Seed the current ratings on the first start, and take over a new number of buckets."""
+        self.tables.reload()
+        if self.tables.buckets not in (None, self.buckets):
+            for table in list(self.tables.folders):
+                if (rows := self.tables.read(table)) is not None:
+                    self.tables.put(table, rows, bucket_of(self._key(table), self.buckets))
+            self.tables.switch(self.buckets)
+        if CURRENT_RATINGS in self.derived and not self.tables.exists(CURRENT_RATINGS):
             start = apply_feed(self.base, self.spark.createDataFrame([], FEED_SCHEMA))
-            (start.withColumn("bucket", bucket_of(KEY, self.buckets))
-             .write.mode("overwrite").partitionBy("bucket")
-             .parquet(self.ws.path(self.table(CURRENT_RATINGS))))
+            self.tables.put(CURRENT_RATINGS, start, bucket_of(KEY, self.buckets))
+            self.tables.switch(self.buckets)
+
+    def _key(self, table: str) -> Sequence[str]:
+        return ("event_id",) if table == EVENTS else DERIVED[table.removesuffix("_events")].key
 
-    # One micro-batch.
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        copies = with_canonical_action(batch.select(*FEED_COLUMNS)) \
-            .withColumn("bucket", bucket_of(["event_id"], self.buckets))
-        buckets = [r[0] for r in copies.select("bucket").distinct().collect()]
+        """Merge one micro-batch into all tables and switch to their new version."""
+        self.tables.reload()
+        if SOURCE_FILE in batch.columns:
+            files = [r[0] for r in batch.select(SOURCE_FILE).distinct().collect()]
+            check_parquet_files(self.spark, files, FEED_SCHEMA)
+        copies = stored(with_canonical_action(batch.select(*FEED_COLUMNS)), "feed-batch")
+        buckets = self._touched(copies, ["event_id"])
         if not buckets:
             return
         ids = copies.select("event_id").distinct()
-        stored = self.events().filter(F.col("bucket").isin(buckets))
-        before = stored.join(ids, "event_id", "left_semi")
-        kept = first_per_key(before.select(*FEED_COLUMNS).unionByName(copies.select(*FEED_COLUMNS)),
-                             ["event_id"], dedupe_order()) \
-            .withColumn("bucket", bucket_of(["event_id"], self.buckets))
-        # The old and new kept copies of this batch's events decide which
-        # derived keys change. They are written before the events table is
-        # replaced, so a replay of this batch after a failure in between still
-        # knows the copies the first attempt replaced.
-        changed_table = self.table(f"_changed/batch={batch_id}")
-        wrote_changed = not self.ws.exists(changed_table)
-        if wrote_changed:
-            self.ws.write(before.select(*FEED_COLUMNS, F.lit(False).alias("is_new"))
-                          .unionByName(kept.select(*FEED_COLUMNS, F.lit(True).alias("is_new"))),
-                          changed_table)
-        changed = self.ws.read(changed_table)
-        untouched = stored.join(ids, "event_id", "left_anti")
-        self._replace("events", untouched.unionByName(kept), buckets)
-        # Taken from the written batch table: the events table was just replaced.
-        valid_kept = changed.filter(F.col("is_new") & is_valid_event()).select(*FEED_COLUMNS)
-        changed_ids = changed.select("event_id").distinct()
-        if CURRENT_RATINGS in self.derived:
-            self._update_current(changed, changed_ids, valid_kept)
-        if ITEM_STATS in self.derived:
-            self._update_item_stats(changed, changed_ids, valid_kept)
-        if DAILY_COUNTS in self.derived:
-            self._update_daily(changed, changed_ids, valid_kept)
-        if wrote_changed:
-            _delete(self.spark, self.ws.path(changed_table))
-
-    def _touched(self, keys: DataFrame, key: list[str]) -> list[int]:
-        return [r[0] for r in keys.select(bucket_of(key, self.buckets)).distinct().collect()]
-
-    def _events_of(self, what: str, key: list[str], keys: DataFrame, touched: list[int],
-                   changed_ids: DataFrame, valid_kept: DataFrame) -> DataFrame:
-        """Valid kept events of ``keys``, from the copy kept for table ``what``.
-
-        The copy is partitioned by the bucket of ``key``. Its touched buckets
-        are rebuilt from their stored events, minus the events whose kept
-        copy this batch re-decided, plus the valid new kept copies; a replay
-        rebuilds the same content.
-        """
-        index = f"{what}_events"
-        fresh = valid_kept.withColumn("bucket", bucket_of(key, self.buckets))
-        if self.ws.exists(self.table(index)):
-            old = (self._stored(index, "event_id").filter(F.col("bucket").isin(touched))
-                   .join(changed_ids, "event_id", "left_anti"))
-            fresh = old.unionByName(fresh.select(*old.columns))
-        self._replace(index, fresh, touched)
-        return (self._stored(index, "event_id").filter(F.col("bucket").isin(touched))
-                .join(keys, key, "left_semi").select(*FEED_COLUMNS))
-
-    def _merge_buckets(self, what: str, keys: DataFrame, fresh: DataFrame,
-                       key: list[str], touched: list[int]) -> None:
-        if self.ws.exists(self.table(what)):
-            old = (self._stored(what, key[0]).filter(F.col("bucket").isin(touched))
-                   .join(keys, key, "left_anti"))
-            fresh = old.unionByName(fresh.select(*old.columns))
-        self._replace(what, fresh, touched)
-
-    def _update_current(self, changed: DataFrame, changed_ids: DataFrame,
-                        valid_kept: DataFrame) -> None:
-        pairs = changed.select(*KEY).distinct()
-        touched = self._touched(pairs, KEY)
-        events = self._events_of(CURRENT_RATINGS, KEY, pairs, touched, changed_ids, valid_kept)
-        base = self.base.join(pairs, KEY, "left_semi")
-        fresh = (apply_feed(base, events)
-                 .withColumn("bucket", bucket_of(KEY, self.buckets)))
-        self._merge_buckets(CURRENT_RATINGS, pairs, fresh, KEY, touched)
-
-    def _update_item_stats(self, changed: DataFrame, changed_ids: DataFrame,
-                           valid_kept: DataFrame) -> None:
-        key = ["movie_id"]
-        movies = changed.select(*key).distinct()
-        touched = self._touched(movies, key)
-        events = self._events_of(ITEM_STATS, key, movies, touched, changed_ids, valid_kept)
-        fresh = item_stats(events).withColumn("bucket", bucket_of(key, self.buckets))
-        self._merge_buckets(ITEM_STATS, movies, fresh, key, touched)
-
-    def _update_daily(self, changed: DataFrame, changed_ids: DataFrame,
-                      valid_kept: DataFrame) -> None:
-        days = changed.filter(F.col("rated_at").isNotNull()) \
-            .select(utc_day("rated_at").alias("day")).distinct()
-        touched = self._touched(days, ["day"])
-        dated = valid_kept.withColumn("day", utc_day("rated_at"))
-        index = f"{DAILY_COUNTS}_events"
-        fresh_events = dated.withColumn("bucket", bucket_of(["day"], self.buckets))
-        if self.ws.exists(self.table(index)):
-            old = (self._stored(index, "event_id").filter(F.col("bucket").isin(touched))
-                   .join(changed_ids, "event_id", "left_anti"))
-            fresh_events = old.unionByName(fresh_events.select(*old.columns))
-        self._replace(index, fresh_events, touched)
-        events = (self._stored(index, "event_id").filter(F.col("bucket").isin(touched))
-                  .join(days, "day", "left_semi").drop("day", "bucket"))
-        fresh = daily_counts(events)
-        if self.ws.exists(self.table(DAILY_COUNTS)):
-            old = self.ws.read(self.table(DAILY_COUNTS)).join(days, "day", "left_anti")
-            fresh = old.unionByName(fresh)
-        # One row per day: a small table, replaced whole.
-        self._replace(DAILY_COUNTS, fresh)
+        old = self._read(EVENTS, copies, buckets).select(*FEED_COLUMNS)
+        before = old.join(ids, "event_id", "left_semi")
+        kept = first_per_key(before.unionByName(copies), ["event_id"], dedupe_order())
+        # The old and the new kept copies of the batch's events; both decide which derived keys change.
+        changed = stored(before.withColumn("is_new", F.lit(False)).unionByName(kept.withColumn("is_new", F.lit(True)))
+                         .withColumn("day", utc_day("rated_at")), "changed-events")
+        new = changed.filter("is_new").select(*FEED_COLUMNS)
+        self.tables.put(EVENTS, old.join(ids, "event_id", "left_anti").unionByName(new),
+                        bucket_of(["event_id"], self.buckets), buckets)
+        for what in self.derived:
+            self._update(what, changed)
+        self.tables.switch(self.buckets)
+
+    def _touched(self, rows: DataFrame, key: Sequence[str]) -> list[int]:
+        return [r[0] for r in rows.select(bucket_of(key, self.buckets)).distinct().collect()]
+
+    def _update(self, what: str, changed: DataFrame) -> None:
+        """Recompute the rows of a derived table whose keys occur in ``changed``."""
+        key = list(DERIVED[what].key)
+        bucket, index = bucket_of(key, self.buckets), f"{what}_events"
+        keys = changed.select(*key).dropna().distinct()
+        touched = self._touched(keys, key)
+        fresh = changed.filter(F.col("is_new") & is_valid_event()).drop("is_new")
+        others = self._read(index, fresh, touched).join(changed.select("event_id").distinct(), "event_id", "left_anti")
+        self.tables.put(index, others.unionByName(fresh), bucket, touched)
+        rows = DERIVED[what].compute(self, self._read(index, fresh, touched).join(keys, key, "left_semi"), keys)
+        rest = self._read(what, rows, touched).join(keys, key, "left_anti")
+        self.tables.put(what, rest.unionByName(rows), bucket, touched)
 
     def run(self, source: DataFrame, available_now: bool = True, timeout: float | None = None):
         """Start the stream; with ``available_now`` process what is there and stop."""
-        self._initialize()
+        self.prepare()
         writer = (source.writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", self.checkpoint_location)
                   .queryName(f"{self.name.replace('/', '_')}_{uuid.uuid4().hex[:8]}"))
@@ -301,13 +239,5 @@ class FeedStreamJob:
         return query
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job wrote earlier in the same batch."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
-
-
 def current_ratings(job: FeedStreamJob) -> DataFrame:
     return job.read(CURRENT_RATINGS).select(*MERGED_COLUMNS)

@@ -14,6 +14,7 @@ from ratecraft.plans.workspace import Workspace
 from ratecraft.sources import read_feed, read_raw_ratings
 from ratecraft.sources.schema import FEED_SCHEMA
 from ratecraft.streaming import FeedStreamJob, feed_stream
+from ratecraft.streaming.versions import VersionedTables
 from ratecraft.streaming.feed_stream import (
     CURRENT_RATINGS,
     DAILY_COUNTS,
@@ -150,7 +151,7 @@ def test_replaying_a_batch_changes_nothing(spark, events):
     ws = Workspace(spark, "replay", root=tempfile.mkdtemp(prefix="ratecraft-ws-"))
     job = FeedStreamJob(ws, "s", [CURRENT_RATINGS, ITEM_STATS, DAILY_COUNTS], base=base,
                         buckets=8)
-    job._initialize()
+    job.prepare()
     job.process_batch(events.limit(5), 0)
     job.process_batch(events, 1)
     rows = lambda df: sorted(map(tuple, df.collect()), key=str)
@@ -159,3 +160,80 @@ def test_replaying_a_batch_changes_nothing(spark, events):
     again = [rows(current_ratings(job)), rows(job.read(ITEM_STATS)), rows(job.read(DAILY_COUNTS))]
     assert first == again
     assert first[0] == rows(feed.apply_feed(base, feed.dedupe_feed(events)))
+
+
+def _stream_tables(job):
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    return [rows(job.valid_events()), rows(current_ratings(job)), rows(job.read(ITEM_STATS).select(
+        "movie_id", "n_rate", "n_delete", "mean_rating", "last_received_at")), rows(job.read(DAILY_COUNTS))]
+
+
+def _batch_tables(spark, base, events):
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    deduped = feed.dedupe_feed(events)
+    valid = feed.valid_events(deduped)
+    return [rows(valid), rows(feed.apply_feed(base, deduped)), rows(item_stats(valid)), rows(daily_counts(valid))]
+
+
+def test_a_failed_write_changes_nothing_and_its_replay_gives_the_batch_result(spark, events, monkeypatch):
+    base = spark.createDataFrame(BASE, BASE_SCHEMA)
+    root = tempfile.mkdtemp(prefix="ratecraft-ws-")
+    make = lambda: FeedStreamJob(Workspace(spark, "fails", root=root), "s", [CURRENT_RATINGS, ITEM_STATS, DAILY_COUNTS],
+                                 base=base, buckets=3)
+    job = make()
+    job.prepare()
+    job.process_batch(events.limit(4), 0)
+    first = _stream_tables(job)
+    writes = 0
+    for step in ("put", "switch"):
+        whole = getattr(VersionedTables, step)
+        for fails_at in range(7 if step == "put" else 1):
+            calls = []
+
+            def broken(self, *args):
+                calls.append(1)
+                if len(calls) > fails_at:
+                    raise OSError("made-up failure of a write")
+                return whole(self, *args)
+
+            monkeypatch.setattr(VersionedTables, step, broken)
+            with pytest.raises(OSError):
+                make().process_batch(events, 1)
+            monkeypatch.setattr(VersionedTables, step, whole)
+            writes += 1
+        assert _stream_tables(make()) == first
+    assert writes == 8
+    again = make()
+    again.process_batch(events, 1)
+    assert _stream_tables(make()) == _batch_tables(spark, base, events) != first
+
+
+def test_a_torn_version_file_is_passed_over(spark, events):
+    base = spark.createDataFrame(BASE, BASE_SCHEMA)
+    ws = Workspace(spark, "torn", root=tempfile.mkdtemp(prefix="ratecraft-ws-"))
+    job = FeedStreamJob(ws, "s", [ITEM_STATS, DAILY_COUNTS, CURRENT_RATINGS], base=base, buckets=2)
+    job.prepare()
+    with open(ws.path("s/_versions/000000000002.json"), "w") as f:
+        f.write('{"buckets": 2, "fold')
+    job.process_batch(events, 0)
+    assert _stream_tables(job) == _batch_tables(spark, base, events)
+
+
+def test_another_number_of_buckets_is_taken_over(spark, events):
+    base = spark.createDataFrame(BASE, BASE_SCHEMA)
+    ws = Workspace(spark, "grows", root=tempfile.mkdtemp(prefix="ratecraft-ws-"))
+    for buckets in (2, 9, 5):
+        job = FeedStreamJob(ws, "s", [CURRENT_RATINGS, ITEM_STATS, DAILY_COUNTS], base=base, buckets=buckets)
+        job.prepare()
+        job.process_batch(events, 0)
+        assert _stream_tables(job) == _batch_tables(spark, base, events)
+
+
+def test_the_stream_refuses_files_without_a_declared_column(spark, events):
+    folder = tempfile.mkdtemp(prefix="ratecraft-bad-")
+    events.limit(3).coalesce(1).write.parquet(os.path.join(folder, "feed"))
+    events.drop("rating").coalesce(1).write.mode("append").parquet(os.path.join(folder, "feed"))
+    job = FeedStreamJob(Workspace(spark, folder, root=folder + "/ws"), "s", [ITEM_STATS])
+    with pytest.raises(Exception, match="missing column rating"):
+        job.run(feed_stream(spark, os.path.join(folder, "feed")))
+    assert job.valid_events().count() == 0
