@@ -10,6 +10,7 @@ pushdown and measured sizes, and cuts the lineage to the raw files.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from functools import cached_property
 
@@ -33,8 +34,9 @@ _instances: dict[tuple, "RatingData"] = {}
 class RatingData:
     """Clean tables of one raw data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, version: str):
         self.spark = spark
+        self.version = version   # changes with the raw files
         self.data_dir = data_dir
         self.ws = Workspace(spark, data_dir)
         self._built = False
@@ -47,7 +49,7 @@ class RatingData:
         with _lock:
             inst = _instances.get(key)
             if inst is None:
-                inst = cls(spark, data_dir)
+                inst = cls(spark, data_dir, hashlib.sha256(repr(stamp).encode()).hexdigest()[:16])
                 _instances[key] = inst
         return inst
 

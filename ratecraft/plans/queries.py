@@ -26,6 +26,7 @@ from ratecraft.operators import (
     profile,
     similarity,
     split,
+    top_products,
     tuning,
 )
 from ratecraft.plans import factor_jobs
@@ -528,36 +529,35 @@ def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.triples
 
 
-def _trained(spark: SparkSession, data_dir: str) -> tuple[RatingData, DataFrame]:
-    d = _data(spark, data_dir)
-    t = factor_jobs.write_triples(d.ws, d.train)
-    factors = factor_jobs.train_and_write(d.ws, t, factorization.DEFAULT_RANK,
-                                          factorization.DEFAULT_REG)
-    return d, factors
-
-
 def mf_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors of a 20-iteration fit with rank 10 and L2 penalty 0.1."""
-    return _trained(spark, data_dir)[1]
+    return factor_jobs.fitted_factors(_data(spark, data_dir))
 
 
 def mf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    d, factors = _trained(spark, data_dir)
-    return factorization.predict_factors(d.test, factors)
+    d = _data(spark, data_dir)
+    return factorization.predict_factors(d.test, factor_jobs.fitted_factors(d))
 
 
 def mf_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    d, factors = _trained(spark, data_dir)
-    predictions = factorization.predict_factors(d.test, factors)
-    return predictions.agg(F.lit("factor").alias("method"),
-                           evaluation.rmse_column().alias("rmse"))
+    return mf_predict(spark, data_dir).agg(F.lit("factor").alias("method"), evaluation.rmse_column().alias("rmse"))
+
+
+def taste_groups(spark: SparkSession, data_dir: str, k: int = factorization.GROUPS) -> DataFrame:
+    """Movies grouped by their factors, written as ``taste_groups``, and the groups' centres as ``taste_centres``."""
+    d = _data(spark, data_dir)
+    d.ws.write(factorization.taste_groups(factor_jobs.fitted_factors(d), k), "taste_groups")
+    groups = d.ws.read("taste_groups")
+    d.ws.write(groups.select("group", F.posexplode("factors").alias("place", "value")).groupBy("group", "place")
+               .agg(F.avg("value").alias("value")), "taste_centres")
+    return groups
 
 
 def mf_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated error of each (rank, L2 penalty) candidate on train."""
     d = _data(spark, data_dir)
     t = factor_jobs.write_triples(d.ws, d.train)
-    tuned = factorization.tune(spark, t.triples, TUNE_RANKS, TUNE_REGS, folds=TUNE_FOLDS)
+    tuned = factor_jobs.tuned_options(spark, d.ws, t, TUNE_RANKS, TUNE_REGS, TUNE_FOLDS, version=d.version)
     d.ws.write(tuned.candidates, "factor_tuning")
     return d.ws.read("factor_tuning").orderBy("rank", "reg_param")
 
@@ -571,7 +571,7 @@ TUNE_FOLDS = 3
 def factor_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     run = factor_jobs.run_factor_job(spark, d.ws, d.train, d.test, ranks=TUNE_RANKS,
-                                     regs=TUNE_REGS, folds=TUNE_FOLDS)
+                                     regs=TUNE_REGS, folds=TUNE_FOLDS, version=d.version)
     return factor_jobs.factor_job_row(spark, run)
 
 
@@ -579,7 +579,7 @@ def model_leaderboard_with_mf(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     board = model_leaderboard(spark, data_dir)
     run = factor_jobs.run_factor_job(spark, d.ws, d.train, d.test, ranks=TUNE_RANKS,
-                                     regs=TUNE_REGS, folds=TUNE_FOLDS)
+                                     regs=TUNE_REGS, folds=TUNE_FOLDS, version=d.version)
     d.ws.write(factor_jobs.append_factor_row(board, run), "leaderboard_with_mf")
     return d.ws.read("leaderboard_with_mf").orderBy("position")
 
@@ -589,7 +589,7 @@ def final_evaluation_with_mf(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     board = final_evaluation(spark, data_dir)
     run = factor_jobs.run_factor_job(spark, d.ws, d.m, d.v, prefix="final_",
-                                     ranks=TUNE_RANKS, regs=TUNE_REGS, folds=TUNE_FOLDS)
+                                     ranks=TUNE_RANKS, regs=TUNE_REGS, folds=TUNE_FOLDS, version=d.version)
     d.ws.write(factor_jobs.append_factor_row(board, run), "final_leaderboard_with_mf")
     return d.ws.read("final_leaderboard_with_mf").orderBy("position")
 
@@ -597,9 +597,7 @@ def final_evaluation_with_mf(spark: SparkSession, data_dir: str) -> DataFrame:
 def mf_top_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten unrated train movies per train user by factor-model score."""
     d = _data(spark, data_dir)
-    t = factor_jobs.write_triples(d.ws, d.train)
-    model = factorization.fit_factors(t.triples)
-    return factorization.top_unseen(model, t, d.m.select(*KEY))
+    return top_products.top_unrated(factor_jobs.fitted_factors(d), d.m.select(*KEY))
 
 
 # Streams over the rating feed.

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.operators import bias, evaluation, factorization, profile, tuning
+from ratecraft.operators import bias, evaluation, factorization, profile, top_products, tuning
+from ratecraft.plans import queries
 from ratecraft.plans.context import RatingData
 
 
@@ -88,28 +90,75 @@ def test_scans_prune_columns(data):
     assert "ReadSchema: struct<movie_id:bigint>" in plan
 
 
-def test_factor_top_unseen_matches_brute_force(spark, data):
-    t = factorization.rating_triples(data.train)
-    model = factorization.fit_factors(t.triples, rank=4, reg=0.2, max_iter=5)
-    rated = data.m.select("user_id", "movie_id")
-    got = factorization.top_unseen(model, t, rated, k=10).collect()
-    factors = factorization.factor_table(model, t).collect()
-    users = {r.id: r.factors for r in factors if r.side == "user"}
-    movies = {r.id: r.factors for r in factors if r.side == "movie"}
-    seen = {(r.user_id, r.movie_id) for r in rated.collect()}
-    by_user = {}
-    for r in got:
-        by_user.setdefault(r.user_id, []).append(r)
-    assert set(by_user) == set(users)
-    for u in list(users)[:25]:
-        scores = sorted(((sum(a * b for a, b in zip(users[u], f)), m)
-                         for m, f in movies.items() if (u, m) not in seen), reverse=True)
-        mine = sorted(by_user[u], key=lambda r: r.rank)
-        assert [r.rank for r in mine] == list(range(1, len(mine) + 1))
-        assert len(mine) == min(10, len(scores))
-        # Same scores as the brute force, up to float rounding of ties.
-        for r, (score, _) in zip(mine, scores):
-            assert math.isclose(r.prediction, score, rel_tol=1e-4, abs_tol=1e-4)
+def _made_up_factors(users=40, movies=90, rank=4):
+    """Vectors of very different lengths, some equal, one zero, and users who have rated much."""
+    rng = np.random.default_rng(5)
+    vectors = (rng.normal(size=(movies, rank)) * rng.choice([0.1, 1, 5], (movies, 1))).astype(np.float32)
+    vectors[7], vectors[8], vectors[9] = vectors[3], vectors[3], 0
+    people = rng.normal(size=(users, rank)).astype(np.float32)
+    rated = [(u, m) for u in range(users) for m in range(movies) if rng.random() < (0.2 if u else 0.95)]
+    return people, vectors, rated
+
+
+@pytest.mark.parametrize("per_chunk", [top_products.MOVIES_PER_CHUNK, 20])
+def test_top_unrated_equals_scoring_all_pairs(spark, monkeypatch, per_chunk):
+    monkeypatch.setattr(top_products, "MOVIES_PER_BLOCK", 8)
+    people, vectors, rated = _made_up_factors()
+    rows = [("user", u, v.tolist()) for u, v in enumerate(people)] + [("movie", m, v.tolist()) for m, v in enumerate(vectors)]
+    got = top_products.top_unrated(spark.createDataFrame(rows, "side string, id bigint, factors array<float>"),
+                                   spark.createDataFrame(rated, "user_id bigint, movie_id bigint"), 10, per_chunk)
+    scores, seen, lists = people.astype(float) @ vectors.T.astype(float), set(rated), {}
+    for r in got.orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append((r.rank, r.movie_id, pytest.approx(r.prediction)))
+    for u in range(len(people)):
+        order = sorted((m for m in range(len(vectors)) if (u, m) not in seen), key=lambda m: (-scores[u, m], m))[:10]
+        assert lists[u] == [(k, m, scores[u, m]) for k, m in enumerate(order, 1)]
+
+
+def test_search_ends_by_length():
+    """A user who has found ten movies longer than all others looks at no second block."""
+    vectors = np.vstack([np.full((20, 2), 9.0), np.full((5000, 2), np.nan)])
+    lengths = np.append(np.full(20, 9 * 2 ** 0.5), np.full(5000, 0.1))
+    none = np.empty(0, np.int64)
+    top_products.MOVIES_PER_BLOCK, before = 20, top_products.MOVIES_PER_BLOCK
+    movies, scores, going = top_products._search(np.ones((3, 2)), (none, none), (np.full((3, 10), -1), np.full((3, 10), -np.inf)),
+                                                 np.arange(5020), vectors, lengths, 0.1)
+    top_products.MOVIES_PER_BLOCK = before
+    assert (movies == np.arange(10)).all() and (scores == 18).all() and not going.any()
+
+
+def test_factor_queries_share_one_fit(spark, sf0001, monkeypatch):
+    fits = []
+    fit = factorization.fit_factors
+    monkeypatch.setattr(factorization, "fit_factors", lambda *a, **k: fits.append(1) or fit(*a, **k))
+    factors = queries.mf_train(spark, sf0001).collect()
+    error = queries.mf_rmse(spark, sf0001).first().rmse
+    scored = queries.mf_predict(spark, sf0001).collect()
+    assert error == pytest.approx(math.sqrt(sum((r.rating - r.prediction) ** 2 for r in scored) / len(scored)), rel=1e-9)
+    groups = queries.taste_groups(spark, sf0001).collect()
+    queries.mf_top_unseen_movies(spark, sf0001).count()
+    assert len(fits) <= 1
+    assert {(r.movie_id, tuple(r.factors)) for r in groups} == {(r.id, tuple(r.factors)) for r in factors if r.side == "movie"}
+    vectors, own = np.array([r.factors for r in groups]), np.array([r.group for r in groups])
+    assert set(own) == set(range(1, 11))
+    centres = np.array([vectors[own == g].mean(0) for g in range(1, 11)])
+    squares = ((vectors[:, None] - centres) ** 2).sum(2)
+    mine = squares[np.arange(len(own)), own - 1]
+    assert (mine <= squares.min(1) + 1e-9).mean() >= 0.95
+    assert mine.sum() <= 0.8 * ((vectors - vectors.mean(0)) ** 2).sum()
+
+
+def test_boards_with_the_factor_model(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(queries, "TUNE_RANKS", (3, 4))
+    monkeypatch.setattr(queries, "TUNE_REGS", (0.2,))
+    monkeypatch.setattr(queries, "TUNE_FOLDS", 2)
+    for name, board in (("model_leaderboard", "leaderboard_with_mf"), ("final_evaluation", "final_leaderboard_with_mf")):
+        rows = getattr(queries, f"{name}_with_mf")(spark, sf0001).collect()
+        plain = getattr(queries, name)(spark, sf0001).collect()
+        assert [r.position for r in rows] == [1, 2, 3, 4, 5, 6] and rows[5].method == "factor"
+        assert [(r.method, pytest.approx(r.rmse)) for r in rows[:5]] == [(r.method, r.rmse) for r in plain]
+        assert rows[5].rmse < rows[1].rmse
+        assert RatingData.of(spark, sf0001).ws.read(board).count() == 6
 
 
 def test_factor_job_tunes_trains_and_scores_consistently(spark, data):
