@@ -8,42 +8,41 @@ never repeats an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratecraft.llm.bpe import encode_documents
 from ratecraft.llm.decontamination import find_benchmark_passages
+from ratecraft.llm.id_filter import without
 from ratecraft.llm.line_dedup import remove_repeated_passages
 from ratecraft.llm.minhash import near_duplicates
-from ratecraft.llm.quality_rules import apply_quality_rules
+from ratecraft.llm.quality_rules import keep_good_documents
 from ratecraft.llm.queries import table, tokenizer_file, trusted_documents
 from ratecraft.llm.text import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = apply_quality_rules(docs, trusted_documents(table(spark, data_dir, "labels")))
-    return docs.join(stored(judged.filter("kept").select("doc_id"), "good"), "doc_id", "left_semi").select(docs.columns)
+    return keep_good_documents(docs, trusted_documents(table(spark, data_dir, "labels")))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take passages out that an earlier document has; drop documents left empty."""
-    edited = remove_repeated_passages(docs).filter("n_removed > 0").selectExpr("doc_id", "text edited")
-    joined = docs.join(stored(edited, "edited"), "doc_id", "left")
-    text = "coalesce(edited, text)"
-    new = {"text": text, "n_chars": f"if(edited is null, n_chars, length(edited))"}
-    return joined.filter("edited is null or trim(edited) != ''").selectExpr(
-        *(f"cast({new[c]} as {t}) `{c}`" if c in new else f"`{c}`" for c, t in docs.dtypes))
+    """Take passages out that an earlier document has; drop documents left without a word."""
+    edited = remove_repeated_passages(docs).filter(r"n_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
+        edited = edited.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return edited.select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
-    kept = stored(near_duplicates(docs).filter("kept").select("doc_id"), "kept")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return without(docs, stored(near_duplicates(docs).filter("not kept").select("doc_id"), "near-copies"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     leaks = find_benchmark_passages(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, stored(leaks.select("doc_id").distinct(), "leaks"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

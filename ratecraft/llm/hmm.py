@@ -29,7 +29,8 @@ CLASSES = 1024
 STATES = 6
 GROUPS = 256         # for neighbour counts: the most common classes, and all others as one
 CONVERGED = 1e-4     # least gain in log likelihood per training token for another pass
-BLOCK = 64           # training tokens that are followed in one go
+BLOCK = 64           # training tokens of a text that are followed in one go
+PAD = CLASSES        # fills the last block of a text
 END = np.uint64(1)   # stands for the end token; its class is 0
 
 
@@ -88,40 +89,55 @@ def _encoder(lookup):
     return run
 
 
-def expected_counts(start, moves, emits, classes):
-    """Forward-backward over rows of tokens: expected starts, moves and emissions."""
-    rows, length = classes.shape
-    alpha, scale, by_class = np.empty((length, rows, len(start))), np.empty((length, rows, 1)), emits.T
-    a = start
+def text_blocks(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``BLOCK`` tokens, every text beginning a new one, and which rows begin a text."""
+    lengths = np.array([len(x) for x in texts], np.int64)
+    rows = -(-lengths // BLOCK)
+    first = np.cumsum(rows) - rows
+    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    blocks = np.full((rows.sum(), BLOCK), PAD)
+    blocks[np.repeat(first, lengths) + place // BLOCK, place % BLOCK] = np.concatenate(texts)
+    begins = np.zeros(len(blocks), bool)
+    begins[first[lengths > 0]] = True
+    return blocks, begins
+
+
+def expected_counts(start, later, moves, emits, blocks, begins):
+    """Forward-backward over blocks: expected starts of texts, moves, emissions, and the log likelihood.
+
+    Blocks that begin a text start from ``start``, the others from ``later``.
+    """
+    rows, length = blocks.shape
+    alpha, scale = np.empty((length, rows, len(start))), np.empty((length, rows, 1))
+    by_class = np.vstack([emits.T, np.ones(len(start))])
+    a = np.where(begins[:, None], start, later)
     for t in range(length):
-        a = (a @ moves if t else a) * by_class[classes[:, t]]
+        a = (a @ moves if t else a) * by_class[blocks[:, t]]
         scale[t] = a.sum(axis=1, keepdims=True)
         a = alpha[t] = a / scale[t]
     beta, moved, posterior = np.ones_like(a), np.zeros_like(moves), np.empty_like(alpha)
     for t in range(length - 1, -1, -1):
         posterior[t] = alpha[t] * beta
         if t:
-            ahead = by_class[classes[:, t]] * beta / scale[t]
-            moved += (alpha[t - 1].T @ ahead) * moves
+            ahead = by_class[blocks[:, t]] * beta / scale[t]
+            moved += (alpha[t - 1].T @ (ahead * (blocks[:, t, None] != PAD))) * moves
             beta = ahead @ moves.T
-    flat, posterior = classes.T.ravel(), posterior.reshape(-1, len(start))
-    emitted = np.stack([np.bincount(flat, posterior[:, s], CLASSES) for s in range(len(start))])
-    after_end = (posterior.reshape(length, rows, -1)[1:][(classes.T == 0)[:-1]]).sum(axis=0)
-    return np.concatenate([after_end, moved.ravel(), emitted.ravel(), [np.log(scale).sum()]])
+    flat, every = blocks.T.ravel(), posterior.reshape(-1, len(start))
+    emitted = np.stack([np.bincount(flat, every[:, s], CLASSES + 1)[:CLASSES] for s in range(len(start))])
+    return np.concatenate([posterior[0][begins].sum(axis=0), moved.ravel(), emitted.ravel(), [np.log(scale).sum()]])
 
 
 def _expectations(model):
     def run(batches):
         start, moves, emits = model.value
-        mean = np.full(STATES, 1 / STATES) @ np.linalg.matrix_power(moves, 64)
+        later = np.full(STATES, 1 / STATES) @ np.linalg.matrix_power(moves, 64)
         total = np.zeros(STATES * (1 + STATES + CLASSES) + 1)
         for batch in batches:
-            stream = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2").astype(np.int64)
-            whole = len(stream) // BLOCK * BLOCK
-            for at in range(0, whole, BLOCK * 2048):
-                total += expected_counts(mean, moves, emits, stream[at:min(whole, at + BLOCK * 2048)].reshape(-1, BLOCK))
-            if whole < len(stream):
-                total += expected_counts(mean, moves, emits, stream[None, whole:])
+            if not batch.num_rows:
+                continue
+            blocks, begins = text_blocks([np.frombuffer(x, "<u2") for x in batch.column(0).to_pylist()])
+            for at in range(0, len(blocks), 2048):
+                total += expected_counts(start, later, moves, emits, blocks[at:at + 2048], begins[at:at + 2048])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["k", "n"])
     return run
 

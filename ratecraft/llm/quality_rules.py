@@ -96,27 +96,42 @@ def base_features(data, offsets) -> list[np.ndarray]:
             np.bincount(own[covered], minlength=n)]
 
 
+def judged(texts: pa.Array, weights: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
+    """The base features of every text, whether it is kept, and its log ratio."""
+    parts, scores = [[np.empty(0, np.int64)] * 5], [np.empty(0)]
+    for a, b, data, offsets in slices(texts):
+        parts.append(base_features(data, offsets))
+        bucket, own = ngram_buckets(data, offsets)
+        grams = np.bincount(own, minlength=b - a)
+        scores.append(np.bincount(own, weights[bucket], b - a) / np.maximum(grams, 1))
+    words, chars, symbols, lines, repeated = (np.concatenate(x) for x in zip(*parts))
+    score = np.concatenate(scores)
+    failed = (words < 50) | (100 * repeated > 50 * words)
+    return {"n_words": words, "word_chars": chars, "n_symbols": symbols, "n_dup_lines": lines, "n_repeat_words": repeated,
+            "base_failed": failed, "kept": ~failed & (score >= threshold), "log_ratio": score}
+
+
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per document its base features, log ratio and whether it is kept."""
     weights = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, trusted))
 
     def run(batches):
         for batch in batches:
-            parts, scores = [[np.empty(0, np.int64)] * 5], [np.empty(0)]
-            for a, b, data, offsets in slices(batch.column(1)):
-                parts.append(base_features(data, offsets))
-                bucket, own = ngram_buckets(data, offsets)
-                grams = np.bincount(own, minlength=b - a)
-                scores.append(np.bincount(own, weights.value[bucket], b - a) / np.maximum(grams, 1))
-            words, chars, symbols, lines, repeated = (np.concatenate(x) for x in zip(*parts))
-            score = np.concatenate(scores)
-            failed = (words < 50) | (100 * repeated > 50 * words)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, (words, chars, symbols, lines, repeated, failed,
-                                                  ~failed & (score >= threshold), score))],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                 "base_failed", "kept", "log_ratio"])
+            found = judged(batch.column(1), weights.value, threshold)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.values())], ["doc_id", *found])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
              "n_repeat_words long, base_failed boolean, kept boolean, log_ratio double")
+
+
+def keep_good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that the rules keep, with all their columns; no text is shuffled."""
+    weights = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, trusted))
+    text = docs.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(judged(batch.column(text), weights.value, threshold)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -72,7 +72,7 @@ def duplicate_groups(spark, data_dir):
 
 
 def passage_dedup(spark, data_dir):
-    return remove_repeated_passages(table(spark, data_dir, "documents"))
+    return remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def language_model_scores(spark, data_dir):

@@ -12,9 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
-from ratecraft.session import scratch_path
+from ratecraft.session import stored
+
+__all__ = ["ALPHANUMERIC", "LINES", "LOWER", "SLICE_BYTES", "SPACED", "WORDS_AND_MARKS", "mix", "owners", "shingles",
+           "slices", "stored", "tokens"]
 
 SLICE_BYTES = 1 << 20
 
@@ -100,14 +102,3 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
 def owners(first: np.ndarray) -> np.ndarray:
     """For each token the number of its text."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it back.
-
-    Cuts the lineage, survives lost executors, and lets adaptive execution
-    split the hot keys of later joins.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,23 +1,20 @@
 """URL filter: host and path rules, then a list of blocked URLs.
 
-The list's canonical URLs fill a blocked Bloom filter: one 64-bit word per
-URL with a few bits set. URLs that pass it may be listed, and an exact hash
-join removes the false positives. A null URL, or one without ``://``, has an
+The list's canonical URLs fill a blocked Bloom filter. URLs that pass it may be
+listed, and an exact hash join removes the false positives. A null URL, or one without ``://``, has an
 empty host and path, fits no rule and is allowed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.llm.id_filter import mark_listed
 from ratecraft.llm.text import stored
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/")]
-FILTER_WORDS = 1 << 16
 UPPER, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -35,25 +32,6 @@ def canonical(url: Column) -> Column:
     return F.concat(F.regexp_replace(host(url), r"^(www|m)\.", ""), F.regexp_replace(path(url), "/+$", ""))
 
 
-def _word(url: Column) -> Column:
-    return F.pmod(F.xxhash64(url, F.lit(1)), F.lit(FILTER_WORDS))
-
-
-def filter_words(listed: DataFrame) -> DataFrame:
-    """The Bloom filter as rows (word, bits), at most ``FILTER_WORDS`` of them."""
-    return (listed.select(_word(F.col("canonical")).alias("word"),
-                          F.xxhash64("canonical", F.lit(2)).alias("h"))
-            .select("word", _mask(F.col("h")).alias("bits"))
-            .groupBy("word").agg(F.bit_or("bits").alias("bits")))
-
-
-def _mask(h: Column) -> Column:
-    one = F.lit(1).cast("long")
-    bits = [F.call_function("shiftleft", one, F.shiftright(h, 6 * k).bitwiseAND(63).cast("int"))
-            for k in range(4)]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, rules=RULES) -> DataFrame:
     """Give every page its host, path, longest fitting rule and verdict.
 
@@ -72,11 +50,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules=RULES) -> DataFrame:
     urls = urls.withColumns({"rule": rule, "ruled": ruled})
     block = stored(listed.select(canonical(F.col("url")).alias("canonical"))
                    .filter("canonical != ''").distinct(), "listed-urls")
-    hashed = urls.withColumns({"word": _word(F.col("canonical")),
-                               "mask": _mask(F.xxhash64("canonical", F.lit(2)))})
-    tested = hashed.join(F.broadcast(filter_words(block)), "word", "left").withColumn(
-        "maybe", F.col("ruled").isNull()
-        & F.coalesce(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"), F.lit(False)))
+    tested = mark_listed(urls, "canonical", block).withColumn("maybe", F.col("ruled").isNull() & F.col("maybe_listed"))
     tested = stored(tested.select("page_id", "host", "path", "rule", "ruled", "canonical", "maybe"),
                     "tested-urls")
     hits = (tested.filter("maybe").join(block.withColumn("listed", F.lit(True)), "canonical", "left"))

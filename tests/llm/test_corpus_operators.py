@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -14,18 +15,21 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from ratecraft.llm import decontamination, warc
+from ratecraft.llm import decontamination, hmm, warc
 from ratecraft.llm.bpe import encode_documents
 from ratecraft.llm.decontamination import find_benchmark_passages
 from ratecraft.llm.grading import grade_documents
 from ratecraft.llm.hmm import score_texts
 from ratecraft.llm.licenses import TEMPLATES, Template, scan_licenses, word_hashes
-from ratecraft.llm.line_dedup import common_lines, remove_repeated_passages
+from ratecraft.llm.id_filter import mark_listed, without
+from ratecraft.llm.line_dedup import aligned_blocks, chain, rare_runs, remove_repeated_passages
 from ratecraft.llm.minhash import near_duplicates
 from ratecraft.llm.quality_rules import apply_quality_rules
 from ratecraft.llm.urls import judge_urls
+from ratecraft.session import stored
 
 DOCS = "doc_id long, text string, n_shingles string, word string"
 
@@ -185,17 +189,75 @@ def test_passages_go_in_whatever_order_lines_are_shared(spark):
     assert got == {1: rows[0][1], 2: "y\nmenu"}
 
 
-def test_common_lines_equal_all_common_runs():
+def test_aligned_blocks_cover_all_common_runs():
     rng = random.Random(2)
     for _ in range(300):
-        size = [0, *(rng.choice([1, 3, 8, 25]) for _ in range(9))]
+        size = np.array([0, *(rng.choice([1, 3, 8, 25]) for _ in range(9))])
         old, new = ([rng.randint(1, 9) for _ in range(rng.randrange(30))] for _ in range(2))
         at = rng.randrange(len(old) + 1)
         new += old[at:at + 6] + new[:3]
         runs = {tuple(old[a:b]) for a in range(len(old)) for b in range(a + 1, len(old) + 1)}
         want = {j for a in range(len(new)) for b in range(a + 1, len(new) + 1)
-                if tuple(new[a:b]) in runs and sum(size[x] for x in new[a:b]) >= 20 for j in range(a, b)}
-        assert common_lines(old, new, [size[x] for x in new]) == sorted(want)
+                if tuple(new[a:b]) in runs and size[new[a:b]].sum() >= 20 for j in range(a, b)}
+        own = np.repeat([0, 1], [len(old), len(new)])
+        both = np.array([*old, *new], np.int64)
+        first, end, (run, proof) = rare_runs(both.astype(np.uint64), size[both], own)
+        assert all(own[a] == own[b - 1] for a, b in zip(first, end))
+        held = {}
+        for a, b, *h in zip(first.tolist(), end.tolist(), run.tolist(), proof.tolist()):
+            if a < len(old):
+                held.setdefault(tuple(h), a)
+        shared = [(a - len(old), b - 1 - len(old), held[tuple(h)]) for a, b, *h in
+                  zip(first.tolist(), end.tolist(), run.tolist(), proof.tolist()) if a >= len(old) and tuple(h) in held]
+        got = {j for a, b in aligned_blocks(shared) for j in range(a, b + 1)}
+        assert got == want
+
+
+def test_chains_are_the_longest_increasing_ones():
+    rng = random.Random(3)
+    for _ in range(300):
+        places = [rng.randrange(9) for _ in range(rng.randrange(9))]
+        found = chain(places)
+        assert found == sorted(found) and all(places[i] < places[j] for i, j in zip(found, found[1:]))
+        longest = []
+        for k, place in enumerate(places):
+            longest.append(1 + max((longest[j] for j in range(k) if places[j] < place), default=0))
+        assert len(found) == max(longest, default=0)
+
+
+def plain_dedup(rows):
+    """Texts without the runs of lines of at least 20 words that an earlier text has."""
+    seen, out = set(), {}
+    for doc, text in sorted(rows):
+        lines = [(k, x) for k, x in enumerate((text or "").split("\n")) if split(x)]
+        runs = {(a, b): tuple(x for _, x in lines[a:b]) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)
+                if sum(len(split(x)) for _, x in lines[a:b]) >= 20}
+        gone = {lines[j][0] for (a, b), run in runs.items() if run in seen for j in range(a, b)}
+        seen |= set(runs.values())
+        out[doc] = text if not gone else "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
+    return out
+
+
+def test_passage_dedup_equals_comparing_all_runs(spark):
+    rng = random.Random(11)
+    passages = [[" ".join(words(rng, rng.choice([1, 4, 12, 30]))) for _ in range(rng.randrange(1, 6))] for _ in range(8)]
+    rows = [(0, None), (1, ""), (2, "\n \n")]
+    for k in range(3, 90):
+        parts = [rng.choice(passages) for _ in range(rng.randrange(4))] + [[rng.choice(["", "menu", " ".join(words(rng, 25))])]]
+        rng.shuffle(parts)
+        rows.append((k, "\n".join(line for part in parts for line in part)))
+    docs = spark.createDataFrame([(*r, 5, "x") for r in rows], "doc_id int, text string, n_removed int, gone string")
+    got = remove_repeated_passages(docs.repartition(4)).collect()
+    assert {r.doc_id: r.text for r in got} == plain_dedup(rows) and all(r.gone == "x" for r in got)
+    assert {r.doc_id for r in got if r.n_removed} == {k for k, text in plain_dedup(rows).items() if text != dict(rows)[k]}
+
+
+def test_ids_are_told_apart_without_losing_any(spark):
+    docs = spark.range(5000).selectExpr("if(id = 7, null, id) doc_id", "cast(id as string) text")
+    listed = stored(spark.range(0, 6000, 3).selectExpr("id doc_id"), "listed")
+    marked = {r.doc_id: r.maybe_listed for r in mark_listed(docs, "doc_id", listed).collect()}
+    assert all(marked[i] for i in range(0, 5000, 3)) and sum(marked.values()) < 1667 + 700
+    assert {r.text for r in without(docs, listed).collect()} == {str(i) for i in range(5000) if i % 3}
 
 
 def test_benchmark_passages_are_found_wherever_they_start(spark):
@@ -262,6 +324,38 @@ def test_language_model_base_scores_and_proper_model(docs, rows):
         assert math.isfinite(r.score) and r.score < 0
 
 
+def test_language_model_does_not_depend_on_partitions(spark, docs, rows):
+    one, seven = ({r.doc_id: r.score for r in score_texts(docs.repartition(n)).collect()} for n in (1, 7))
+    assert one == pytest.approx(seven, rel=1e-6)
+
+
+def test_blocks_follow_each_text_from_its_start():
+    """Expected counts against summing over all paths of states."""
+    rng = np.random.default_rng(3)
+    start, later = rng.dirichlet(np.ones(2), 2)
+    moves, emits = rng.dirichlet(np.ones(2), 2), rng.dirichlet(np.ones(hmm.CLASSES), 2)
+    texts = [np.array(x) for x in ([5, 0], [1, 2, 3, 0], [0], [])]
+    blocks, begins = hmm.text_blocks(texts)
+    assert begins.tolist() == [True] * 3 and (blocks != hmm.PAD).sum() == 7
+    got = hmm.expected_counts(start, later, moves, emits, blocks, begins)
+    want = np.zeros(len(got))
+    for text in texts[:3]:
+        paths = {}
+        for path in itertools.product(range(2), repeat=len(text)):
+            p = start[path[0]] * np.prod([emits[s, x] for s, x in zip(path, text)])
+            paths[path] = p * np.prod([moves[a, b] for a, b in zip(path, path[1:])])
+        total = sum(paths.values())
+        for path, p in paths.items():
+            want[path[0]] += p / total
+            for a, b in zip(path, path[1:]):
+                want[2 + 2 * a + b] += p / total
+            for s, x in zip(path, text.tolist()):
+                want[6 + hmm.CLASSES * s + x] += p / total
+        want[-1] += np.log(total)
+        assert hmm.forward(start, moves, emits, [text])[0] == pytest.approx(np.log10(total))
+    assert got == pytest.approx(want)
+
+
 def test_language_model_learns_from_the_order_of_words(spark):
     """Texts switch between two vocabularies now and then; counts of single words cannot tell."""
     rng, rows = random.Random(4), []
