@@ -1,12 +1,17 @@
 """Find passages of benchmark items inside documents.
 
 A passage matches an item if their 5-word shingles, weighted by how few items
-share them, overlap by ``SIMILARITY``. It then lacks at most a fifth of the
-item's weight. The index therefore holds just over a fifth of each item, its
-rarest shingles first, and every match has one of them. Around these hits,
-each run of the item's length is compared with the whole item.
-
-Texts and items without words match nothing; null counts as empty.
+share them, overlap by ``SIMILARITY``. Candidates come from SimHash fingerprints
+of windows: an item's windows of ``WINDOW`` shingles, and every such window of a
+document. Windows are shorter than the item, as one edited word moves the
+fingerprint of an item-sized window beyond any useful radius, while a passage as
+similar as that leaves some short window whole. A multi-index finds all
+fingerprints within ``RADIUS`` bits: of the four 16-bit blocks at least one is then
+equal. Around these hits, each run of the item's length is compared with the whole
+item.
+
+Items of one to four words have no shingle; they match where all their words stand
+in a row. Texts and items without words match nothing; null counts as empty.
 """
 
 from __future__ import annotations
@@ -26,18 +31,62 @@ SIMILARITY = 0.8
 ITEMS_PER_PASS = 10_000
 SLICE = 1 << 18
 UNIT = math.lcm(*range(1, 25))   # weight of one item's own shingle; shares of it are whole numbers
-FILTER_BITS = 20
+WINDOW, STEP = 5, 2   # shingles in an item's window, and from one to the next
+RADIUS, BLOCKS = 3, 4
 
 
-def item_shingles(texts: pa.Array) -> list[np.ndarray]:
-    """Shingles of every text, none for texts that are too short."""
+def item_words(texts: pa.Array) -> list[np.ndarray]:
+    """Hash of every word of every text."""
     out = []
     for _, _, data, offsets in slices(texts):
         hashes, _, _, first = tokens(LOWER[data], offsets, SPACED)
-        out += [shingles(hashes[a:b], SIZE) for a, b in zip(first[:-1], first[1:])]
+        out += [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
     return out
 
 
+def fingerprints(found: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of every window of ``size`` shingles: each bit as in most of them."""
+    n = len(found) - size + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    bits = np.unpackbits(found.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, 64)
+    ones = bits[:n].copy()
+    for k in range(1, size):
+        ones += bits[k:n + k]
+    return np.packbits(ones > size // 2, axis=1, bitorder="little").view("<u8").ravel()
+
+
+class HammingIndex:
+    """Finds all stored fingerprints within ``RADIUS`` bits, by blocks of which one must be equal."""
+
+    def __init__(self, prints: np.ndarray, owners: np.ndarray):
+        self.prints, self.owners, self.blocks = prints, owners, []
+        for k in range(BLOCKS):
+            block = self.block(prints, k)
+            order = np.argsort(block, kind="stable")
+            self.blocks.append((np.searchsorted(block[order], np.arange((1 << 16) + 1)), order))
+
+    @staticmethod
+    def block(prints: np.ndarray, k: int) -> np.ndarray:
+        return (prints >> np.uint64(16 * k)).astype(np.uint16)
+
+    def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``prints`` and owners of the stored fingerprints near them, each pair once."""
+        places, owners = [], []
+        for k, (starts, order) in enumerate(self.blocks):
+            block = self.block(prints, k)
+            n = np.diff(starts)[block]
+            at = np.flatnonzero(n)
+            n = n[at]
+            stored = order[np.repeat(starts[block[at]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            at = np.repeat(at, n)
+            close = np.bitwise_count(prints[at] ^ self.prints[stored]) <= RADIUS
+            places.append(at[close])
+            owners.append(self.owners[stored[close]])
+        pairs = np.unique(np.concatenate(places) << 32 | np.concatenate(owners))
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 class Weights:
     """Weight of any shingle: ``UNIT``, divided among the items that share it."""
 
@@ -52,30 +101,49 @@ class Weights:
 
 
 class ItemIndex:
-    """The items' shingles, and which items are looked up by which of them."""
+    """The items' shingles, and the fingerprints and short word runs by which items are looked up."""
 
     def __init__(self, items: list[tuple[int, str]], weigh: Weights):
-        self.items, self.totals, self.holders = [], [], {}
-        for (item, _), found in zip(items, item_shingles(pa.array([text for _, text in items], pa.string()))):
+        self.items, self.totals = [], []
+        windows, self.short = {}, {}
+        for (item, _), words in zip(items, item_words(pa.array([text for _, text in items], pa.string()))):
+            found = shingles(words, SIZE)
             if len(found):
-                self.items.append((item, Counter(found.tolist())))
-        for k, (_, bag) in enumerate(self.items):
-            weights = dict(zip(bag, weigh(np.array(list(bag), np.uint64))))
-            self.totals.append(sum(weights[x] * n for x, n in bag.items()))
-            lacking = (1 - SIMILARITY) * self.totals[k] * (1 + 1e-9)
-            for x in sorted(bag, key=lambda x: (-weights[x], x)):
-                self.holders.setdefault(x, []).append(k)
-                lacking -= weights[x] * bag[x]
-                if lacking < 0:
-                    break
-        self.keys = np.array(sorted(self.holders), np.uint64)
-        self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
-
-    def hits(self, found: np.ndarray) -> np.ndarray:
-        """Places of the shingles by which items are looked up."""
-        maybe = np.flatnonzero(self.filter[found >> np.uint64(64 - FILTER_BITS)])
-        return maybe[np.isin(found[maybe], self.keys)]
+                bag = Counter(found.tolist())
+                self.items.append((item, bag))
+                self.totals.append(sum(w * n for w, n in zip(weigh(np.array(list(bag), np.uint64)), bag.values())))
+                size = min(WINDOW, len(found))
+                prints = fingerprints(found, size)
+                chosen = np.unique(np.append(np.arange(0, len(prints), STEP), len(prints) - 1))
+                windows.setdefault(size, []).append((prints[chosen], np.full(len(chosen), len(self.items) - 1)))
+            elif len(words):
+                runs = self.short.setdefault(len(words), {})
+                runs.setdefault(int(shingles(words, len(words))[0]), []).append(item)
+        self.windows = {size: HammingIndex(*map(np.concatenate, zip(*parts))) for size, parts in windows.items()}
+
+    def hits(self, found: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], list[int]]:
+        """Places, from a text's start, of the windows that are near one of an item, by text and item."""
+        places = {}
+        for size, index in self.windows.items():
+            at, items = index.near(fingerprints(found, size))
+            docs = np.searchsorted(first, at, "right") - 1
+            inside = at + size + SIZE - 1 <= first[docs + 1]
+            for place, doc, item in zip(*(x[inside].tolist() for x in (at - first[docs], docs, items))):
+                places.setdefault((doc, item), []).append(place)
+        return {key: sorted(at) for key, at in places.items()}
+
+    def short_hits(self, words: np.ndarray, first: np.ndarray):
+        """(text, item, first word) for items of under ``SIZE`` words; the earliest place of each."""
+        seen = set()
+        for size, runs in self.short.items():
+            found = shingles(words, size)
+            for at in np.flatnonzero(np.isin(found, np.array(list(runs), np.uint64))).tolist():
+                doc = int(np.searchsorted(first, at, "right")) - 1
+                if at + size <= first[doc + 1]:
+                    for item in runs[int(found[at])]:
+                        if (doc, item) not in seen:
+                            seen.add((doc, item))
+                            yield doc, item, at - int(first[doc])
 
     def best_run(self, item: int, text: np.ndarray, places: list[int], weigh: Weights) -> tuple[float, int]:
         """Similarity and start of the run most like the item that holds one of the places.
@@ -135,7 +203,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _distinct_shingles(batches):
     for batch in batches:
-        found = [np.unique(x) for x in item_shingles(batch.column(0))]
+        found = [np.unique(shingles(x, SIZE)) for x in item_words(batch.column(0))]
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))],
                                          ["shingle"])
 
@@ -148,16 +216,10 @@ def _searcher(docs, index, weigh):
             best, ids = {}, batch.column(0).to_pylist()
             for row, _, data, offsets in slices(batch.column(1), SLICE):
                 hashes, _, _, first = tokens(LOWER[data], offsets, SPACED)
+                for doc, item, start in index.value.short_hits(hashes, first):
+                    best.setdefault((ids[row + doc], item), (start, 1.0))
                 found = shingles(hashes, SIZE)
-                if not len(found):
-                    continue
-                places = {}
-                for at in index.value.hits(found).tolist():
-                    doc = int(np.searchsorted(first, at, "right")) - 1
-                    if at + SIZE <= first[doc + 1]:
-                        for item in index.value.holders[int(found[at])]:
-                            places.setdefault((doc, item), []).append(at - int(first[doc]))
-                for (doc, item), at in places.items():
+                for (doc, item), at in index.value.hits(found, first).items():
                     text = found[first[doc]:first[doc + 1] - SIZE + 1]
                     alike, start = index.value.best_run(item, text, at, weigh.value)
                     key = ids[row + doc], index.value.items[item][0]

@@ -271,6 +271,27 @@ def test_benchmark_passages_are_found_wherever_they_start(spark):
     assert all(r.similarity == pytest.approx(1) for r in found)
 
 
+def test_items_of_a_few_words_are_found(spark):
+    docs = spark.createDataFrame([(1, "Paris is the Capital  of\nFrance today"), (2, "the capital of"), (3, "France"), (4, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, "capital of france"), (8, "france"), (9, " "), (10, "paris is the capital of france today")],
+                                  "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.similarity) for r in find_benchmark_passages(docs, items).collect()}
+    assert found == {(1, 7, 3, 1.0), (1, 8, 5, 1.0), (3, 8, 0, 1.0), (1, 10, 0, 1.0)}
+
+
+def test_multi_index_finds_all_fingerprints_within_the_radius():
+    rng = np.random.default_rng(1)
+    stored_prints = rng.integers(0, 1 << 64, 3000, np.uint64)
+    asked = stored_prints[rng.integers(0, 3000, 2000)].copy()
+    for k in range(len(asked)):
+        for bit in rng.choice(64, rng.integers(0, 6), replace=False):
+            asked[k] ^= np.uint64(1) << np.uint64(bit)
+    places, found = decontamination.HammingIndex(stored_prints, np.arange(3000)).near(asked)
+    near = np.bitwise_count(asked[:, None] ^ stored_prints) <= decontamination.RADIUS
+    assert set(zip(places.tolist(), found.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(near))))
+
+
 @pytest.mark.parametrize("items_per_pass", [10_000, 30])
 def test_edited_benchmark_passages_equal_all_runs(spark, monkeypatch, items_per_pass):
     monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", items_per_pass)
