@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, data_dir)``. Its result is written to shared
 storage and read back as the next stage's documents, so a lost executor
-never repeats an earlier stage.
+never repeats an earlier stage. A stage's own tables are deleted once it has ended.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ratecraft.llm.line_dedup import remove_repeated_passages
 from ratecraft.llm.minhash import near_duplicates
 from ratecraft.llm.quality_rules import keep_good_documents
 from ratecraft.llm.queries import table, tokenizer_file, trusted_documents
-from ratecraft.llm.text import stored
+from ratecraft.session import scratch_path, stored, temporary_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,5 +63,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

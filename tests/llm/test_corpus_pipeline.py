@@ -10,6 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ratecraft.session import checkpoint_dir
 
 
 def test_every_stage_takes_out_what_it_should(spark):
@@ -43,3 +44,5 @@ def test_every_stage_takes_out_what_it_should(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in corpus_pipeline.run(spark, folder).collect()}
     assert ids == {k: library.encode(t).ids for k, t in left["benchmark decontamination"].items()}
+    kept = [name for name in os.listdir(checkpoint_dir(spark).removeprefix("file:")) if name.startswith("near-copies")]
+    assert len(kept) == 1   # of the stages run one by one above
