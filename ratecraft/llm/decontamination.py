@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.text import LOWER, SPACED, shingles, slices, tokens
+from ratecraft.llm.text import LOWER, SPACED, few_rows, shingles, slices, tokens
 
 SIZE = 5
 SIMILARITY = 0.8
@@ -212,7 +212,7 @@ def _searcher(docs, index, weigh):
     index = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             best, ids = {}, batch.column(0).to_pylist()
             for row, _, data, offsets in slices(batch.column(1), SLICE):
                 hashes, _, _, first = tokens(LOWER[data], offsets, SPACED)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.id_filter import mark_listed
-from ratecraft.llm.text import LINES, SPACED, mix, owners, slices, stored, tokens
+from ratecraft.llm.text import LINES, SPACED, few_rows, mix, owners, slices, stored, tokens
 
 MIN_WORDS = 20
 ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -68,7 +68,7 @@ def text_lines(data: np.ndarray, offsets: np.ndarray):
 
 
 def _runs(batches):
-    for batch in batches:
+    for batch in few_rows(batches):
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for row, _, data, offsets in slices(batch.column(1)):
             lines, words, own, place = text_lines(data, offsets)
@@ -137,7 +137,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
 def _edited(text: int):
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             texts, counts = batch.column(text).to_pylist(), []
             for k, blocks in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
                 gone = {line for first, last in blocks or () for line in range(first, last + 1)}

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.text import LOWER, SPACED, mix, shingles, slices, stored, tokens
+from ratecraft.llm.text import LOWER, SPACED, few_rows, mix, shingles, slices, stored, tokens
 
 HASHES = 40          # functions; the signature has twice as many values
 BAND = 4             # values in a band
@@ -52,7 +52,7 @@ def signature(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _signatures(batches):
     keys = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in batches:
+    for batch in few_rows(batches):
         n, content, bands, sketch = [], [], [], []
         for found in shingle_sets(batch.column(1)):
             n.append(len(found))
@@ -84,7 +84,7 @@ def _alike(batches):
 
 
 def _sets(batches):
-    for batch in batches:
+    for batch in few_rows(batches):
         found = [x.view(np.int64) for x in shingle_sets(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))],
                                          ["doc_id", "shingles"])
@@ -128,7 +128,7 @@ def _split(members: DataFrame, key: str) -> DataFrame:
 
 def _frequencies(batches):
     total = np.zeros(ORDER, np.int64)
-    for batch in batches:
+    for batch in few_rows(batches):
         for found in shingle_sets(batch.column(0)):
             np.add.at(total, (found % np.uint64(ORDER)).astype(np.int64), 1)
     used = np.flatnonzero(total)
@@ -138,7 +138,7 @@ def _frequencies(batches):
 def _rarest(frequency):
     """Each text's rarest shingles and their places in its order, from 0."""
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             n, keys = [], [np.empty(0, np.int64)]
             for found in shingle_sets(batch.column(2)):
                 own = len(found) + 1 + -SIMILARITY * len(found) // 100

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.text import (LINES, SPACED, WORDS_AND_MARKS, mix, owners, shingles, slices, tokens)
+from ratecraft.llm.text import LINES, SPACED, WORDS_AND_MARKS, few_rows, mix, owners, shingles, slices, tokens
 
 BUCKETS = 1 << 16
 TRUSTED_ROWS = 20_000
@@ -34,7 +34,7 @@ def ngram_buckets(data, offsets):
 
 def _counts(batches):
     total = np.zeros((2, BUCKETS), np.int64)
-    for batch in batches:
+    for batch in few_rows(batches):
         trusted = np.array(batch.column(1).to_pylist(), bool)
         for a, b, data, offsets in slices(batch.column(0)):
             bucket, own = ngram_buckets(data, offsets)
@@ -116,7 +116,7 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float =
     weights = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, trusted))
 
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             found = judged(batch.column(1), weights.value, threshold)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.values())], ["doc_id", *found])
 
@@ -131,7 +131,7 @@ def keep_good_documents(docs: DataFrame, trusted: DataFrame, threshold: float =
     text = docs.columns.index("text")
 
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             yield batch.filter(pa.array(judged(batch.column(text), weights.value, threshold)["kept"]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -25,7 +25,12 @@ from ratecraft.llm.warc import archive_round_trip
 from ratecraft.sources import table_path
 
 
+TEXTS_PER_BATCH = 1000
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder. Texts are long, so Arrow batches of this session get fewer rows than usual."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -7,7 +7,7 @@ partition. A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 from ratecraft.session import stored
 
-__all__ = ["ALPHANUMERIC", "LINES", "LOWER", "SLICE_BYTES", "SPACED", "WORDS_AND_MARKS", "mix", "owners", "shingles",
-           "slices", "stored", "tokens"]
+__all__ = ["ALPHANUMERIC", "LINES", "LOWER", "SLICE_BYTES", "SPACED", "WORDS_AND_MARKS", "few_rows", "mix",
+           "owners", "shingles", "slices", "stored", "tokens"]
 
 SLICE_BYTES = 1 << 20
 
@@ -46,6 +46,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task makes of one stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple]:
     """Yield (first row, end row, bytes, text offsets) for runs of whole texts."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
