@@ -107,24 +107,27 @@ def expected_counts(start, later, moves, emits, blocks, begins):
 
     Blocks that begin a text start from ``start``, the others from ``later``.
     """
-    rows, length = blocks.shape
-    alpha, scale = np.empty((length, rows, len(start))), np.empty((length, rows, 1))
-    by_class = np.vstack([emits.T, np.ones(len(start))])
-    a = np.where(begins[:, None], start, later)
+    # States come first and blocks last, so that every step works on long rows.
+    (rows, length), states = blocks.shape, len(start)
+    tokens_at = np.ascontiguousarray(blocks.T)
+    alpha, scale = np.empty((length, states, rows)), np.empty((length, rows))
+    by_class = np.hstack([emits, np.ones((states, 1))])
+    a = np.where(begins, start[:, None], later[:, None])
     for t in range(length):
-        a = (a @ moves if t else a) * by_class[blocks[:, t]]
-        scale[t] = a.sum(axis=1, keepdims=True)
-        a = alpha[t] = a / scale[t]
-    beta, moved, posterior = np.ones_like(a), np.zeros_like(moves), np.empty_like(alpha)
+        a = (moves.T @ a if t else a) * by_class.take(tokens_at[t], axis=1)
+        scale[t] = a.sum(axis=0)
+        a = np.divide(a, scale[t], out=alpha[t])
+    beta, moved, posterior = np.ones_like(a), np.zeros_like(moves), np.empty((states, length, rows))
     for t in range(length - 1, -1, -1):
-        posterior[t] = alpha[t] * beta
+        np.multiply(alpha[t], beta, out=posterior[:, t])
         if t:
-            ahead = by_class[blocks[:, t]] * beta / scale[t]
-            moved += (alpha[t - 1].T @ (ahead * (blocks[:, t, None] != PAD))) * moves
-            beta = ahead @ moves.T
-    flat, every = blocks.T.ravel(), posterior.reshape(-1, len(start))
-    emitted = np.stack([np.bincount(flat, every[:, s], CLASSES + 1)[:CLASSES] for s in range(len(start))])
-    return np.concatenate([posterior[0][begins].sum(axis=0), moved.ravel(), emitted.ravel(), [np.log(scale).sum()]])
+            ahead = by_class.take(tokens_at[t], axis=1) * beta
+            ahead /= scale[t]
+            moved += (alpha[t - 1] @ (ahead * (tokens_at[t] != PAD)).T) * moves
+            beta = moves @ ahead
+    flat = tokens_at.ravel()
+    emitted = [np.bincount(flat, posterior[s].ravel(), CLASSES + 1)[:CLASSES] for s in range(states)]
+    return np.concatenate([posterior[:, 0, begins].sum(axis=1), moved.ravel(), *emitted, [np.log(scale).sum()]])
 
 
 def _expectations(model):
