@@ -49,3 +49,13 @@ SELECT CAST(rated_at AT TIME ZONE 'UTC' AS DATE) AS day,
        count(*) FILTER (WHERE action = 'delete') AS n_delete
 FROM fv WHERE epoch(received_at) - epoch(rated_at) <= 604800
 GROUP BY 1"""
+
+STREAM_MODEL_MONITOR_SQL = "WITH " + CLEAN_RATINGS_CTE + "," + DEDUPE_CTE + """,
+mu AS (SELECT avg(rating) AS mu FROM m),
+bi AS (SELECT movie_id, sum(rating - mu) / (count(*) + 4.5) AS b_i FROM m, mu GROUP BY 1),
+bu AS (SELECT user_id, sum(rating - mu - b_i) / (count(*) + 5) AS b_u FROM m JOIN bi USING (movie_id), mu GROUP BY 1),
+s AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, b_i IS NULL OR b_u IS NULL AS cold,
+             rating - mu - coalesce(b_i, 0) - coalesce(b_u, 0) AS e
+      FROM fv LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id), mu WHERE action = 'rate')
+SELECT day, count(*) AS n_rated, count(*) FILTER (WHERE cold) AS n_cold, avg(e) AS mean_error, sqrt(avg(e * e)) AS rmse
+FROM s GROUP BY day"""

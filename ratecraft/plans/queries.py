@@ -17,13 +17,17 @@ from ratecraft.operators import (
     bias,
     catalogue,
     context,
+    diagnosis,
     evaluation,
     factorization,
+    feature_model,
     feed,
     history,
     hit_rate,
     ingest,
+    new_movies,
     profile,
+    rating_features as features,
     similarity,
     split,
     top_products,
@@ -38,6 +42,7 @@ from ratecraft.plans.bias_jobs import (
     tune_penalties,
 )
 from ratecraft.plans.context import FEED, FEED_REPLAY, MODELLING, RatingData, split_sizes
+from ratecraft.session import stored
 from ratecraft.sources import load_ratings as _load_ratings
 from ratecraft.sources import read_feed, table_path
 
@@ -447,6 +452,20 @@ def time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.time_effects(_residuals(_data(spark, data_dir)))
 
 
+def context_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three offset tables, and the test error with each in ``context_leaderboard_rows``."""
+    d = _data(spark, data_dir)
+    effects = bias.fit_regularized(d.train, d.mu_train)
+    rows = stored(context.residuals(d.train, d.mu_train, *effects), "training-residuals")
+    offsets = {"genre_effects": context.genre_effects, "time_effects": context.time_effects,
+               "user_genre_effects": context.user_genre_effects}
+    for name, fit in offsets.items():
+        d.ws.write(fit(rows), name)
+    board = context.score_offsets(d.test, d.m, d.mu_train, *effects, *(d.ws.read(name) for name in offsets))
+    d.ws.upsert_rows(board.select("rmse", "method"), "context_leaderboard_rows", "method")
+    return d.ws.read("context_leaderboard_rows").select("method", "rmse")
+
+
 def honest_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error with penalties tuned on test, beside that of penalties tuned on the holdout."""
     d = _data(spark, data_dir)
@@ -507,6 +526,71 @@ def top_ten_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                                   movies.selectExpr("movie_id", "n popularity", "b_i regularized"))
 
 
+# Where and when the models are wrong.
+
+def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error by rating counts, genre and year, written as ``error_breakdown``."""
+    d = _data(spark, data_dir)
+    d.ws.write(diagnosis.error_breakdown(d.test, d.m, d.mu_train, *bias.fit_regularized(d.train, d.mu_train)),
+               "error_breakdown")
+    return d.ws.read("error_breakdown")
+
+
+def leaderboard_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gain of each bias model over the one before it, with its standard error over users."""
+    d = _data(spark, data_dir)
+    mu, b_i = d.mu_train, bias.item_effects(d.train, d.mu_train)
+    plain = (b_i, bias.user_effects(d.train, mu, b_i))
+    shrunk = bias.fit_regularized(d.train, mu)
+    movies = b_i.select("movie_id", "b_i").join(shrunk[0].select("movie_id", F.col("b_i").alias("shrunk_i")), "movie_id")
+    users = plain[1].select("user_id", "b_u").join(shrunk[1].select("user_id", F.col("b_u").alias("shrunk_u")), "user_id")
+    return diagnosis.leaderboard_gains(
+        d.test.join(stored(movies, "both-movie-effects"), "movie_id").join(users, "user_id").select(
+            "user_id", "rating", F.lit(mu).alias("mean"), (F.lit(mu) + F.col("b_i")).alias("item"),
+            (F.lit(mu) + F.col("b_i") + F.col("b_u")).alias("item_user"),
+            (F.lit(mu) + F.col("shrunk_i") + F.col("shrunk_u")).alias("regularized")))
+
+
+# Models that use more than who rated what.
+
+def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each rating's user and movie just before it was given."""
+    return features.rating_features(_data(spark, data_dir).m)
+
+
+def feature_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the newest tenth of the ratings from time, genre and past behaviour.
+
+    Writes ``rating_features``, ``feature_model``, ``feature_predictions`` and, beside the error
+    of the fit rows' mean, ``feature_model_errors``.
+    """
+    d = _data(spark, data_dir)
+    d.ws.write(features.rating_features(d.m, "genres"), "rating_features")
+    old, new = feature_model.split_by_time(d.ws.read("rating_features"))
+    mu = old.agg(F.avg("rating")).first()[0]
+    if mu is None:
+        return d.test.limit(0).select(*KEY, "rating", F.lit(0.0).alias("prediction"))
+    model = feature_model.fit(old, mu)
+    model.write().overwrite().save(d.ws.path("feature_model"))
+    d.ws.write(feature_model.predict(model, new, mu), "feature_predictions")
+    scored = d.ws.read("feature_predictions")
+    d.ws.write(scored.withColumn("mean", F.lit(mu)).agg(
+        F.count("*").alias("n"), evaluation.rmse_column().alias("rmse"),
+        evaluation.rmse_column(prediction="mean").alias("rmse_mean")), "feature_model_errors")
+    return scored
+
+
+def new_movie_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict holdout ratings of movies without any earlier rating; writes the weights and the predictions."""
+    d = _data(spark, data_dir)
+    effects = bias.fit_regularized(d.m, d.mu_m)
+    traits = new_movies.with_traits(movie_catalogue(spark, data_dir))
+    d.ws.write(new_movies.trait_weights(effects[0], traits), "trait_weights")
+    d.ws.write(new_movies.predict_new_movies(d.h, d.mu_m, *effects, traits, d.ws.read("trait_weights")),
+               "new_movie_predictions")
+    return d.ws.read("new_movie_predictions")
+
+
 # Approximate answers.
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -603,11 +687,11 @@ def mf_top_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams over the rating feed.
 
 def _run_stream(spark: SparkSession, data_dir: str, name: str, derived=(),
-                with_base: bool = False):
+                with_base: bool = False, model: bias.BiasModel | None = None):
     from ratecraft.streaming import FeedStreamJob, feed_stream
 
     d = _data(spark, data_dir)
-    job = FeedStreamJob(d.ws, name, derived, base=d.m if with_base else None)
+    job = FeedStreamJob(d.ws, name, derived, base=d.m if with_base else None, model=model)
     job.run(feed_stream(spark, table_path(data_dir, FEED)))
     return job
 
@@ -641,3 +725,12 @@ def stream_daily_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     job = _run_stream(spark, data_dir, "stream_daily_counts", [DAILY_COUNTS])
     return job.read(DAILY_COUNTS).select("day", "n_rate", "n_delete")
+
+
+def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily error of the effects fitted on M on the ratings that arrive, to see when a refit is due."""
+    from ratecraft.streaming.feed_stream import DAILY_ERRORS
+
+    d = _data(spark, data_dir)
+    job = _run_stream(spark, data_dir, "stream_model_monitor", [DAILY_ERRORS], model=bias.BiasModel.fit(d.m, mu=d.mu_m))
+    return job.read(DAILY_ERRORS).select("day", "n_rated", "n_cold", "mean_error", "rmse")

@@ -3,8 +3,8 @@
 rating_feed). Each statement states what its query returns; the constants
 live beside the operators they describe."""
 
-from ratecraft.operators import (backtest, bias, catalogue, context, factorization, feed, history, hit_rate, ingest,
-                                 profile, similarity, split, tuning)
+from ratecraft.operators import (backtest, bias, catalogue, context, diagnosis, factorization, feed, history, hit_rate, ingest,
+                                 profile, rating_features, similarity, split, tuning)
 from ratecraft.plans import feed_sql, leaderboards_sql
 
 REFERENCE_SQL: dict[str, str] = {
@@ -63,6 +63,10 @@ REFERENCE_SQL: dict[str, str] = {
     "genre_effects": context.GENRE_EFFECTS_SQL,
     "user_genre_effects": context.USER_GENRE_EFFECTS_SQL,
     "time_effects": context.TIME_EFFECTS_SQL,
+    "context_model_job": context.CONTEXT_MODEL_SQL,
+    "error_breakdown": diagnosis.ERROR_BREAKDOWN_SQL,
+    "leaderboard_gains": diagnosis.LEADERBOARD_GAINS_SQL,
+    "rating_features": rating_features.RATING_FEATURES_SQL,
     "similar_movies": similarity.SIMILAR_MOVIES_SQL,
     "neighbourhood_model_job": similarity.NEIGHBOURHOOD_MODEL_SQL,
     "rolling_backtest": backtest.ROLLING_BACKTEST_SQL,
@@ -72,5 +76,6 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_feed_upsert": feed_sql.STREAM_FEED_UPSERT_SQL,
     "stream_item_feed_stats": feed_sql.STREAM_ITEM_FEED_STATS_SQL,
     "stream_daily_feed_counts": feed_sql.STREAM_DAILY_FEED_COUNTS_SQL,
+    "stream_model_monitor": feed_sql.STREAM_MODEL_MONITOR_SQL,
     **leaderboards_sql.REFERENCE_SQL,
 }

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions import first_per_key
+from ratecraft.operators.bias import BiasModel
 from ratecraft.operators.feed import (
     LATE_AFTER_SECONDS,
     KEY,
@@ -58,6 +59,7 @@ SOURCE_FILE = "source_file"
 CURRENT_RATINGS = "current_ratings"
 ITEM_STATS = "item_feed_stats"
 DAILY_COUNTS = "daily_feed_counts"
+DAILY_ERRORS = "daily_errors"
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -113,11 +115,26 @@ def daily_counts(events: DataFrame) -> DataFrame:
         .alias("n_delete"))
 
 
+def daily_errors(events: DataFrame, model: BiasModel) -> DataFrame:
+    """Per ``day``: new ratings, those of an unknown user or movie, and the fitted model's error on them."""
+    off = F.col("rating") - F.lit(model.mu) - F.coalesce("b_i", F.lit(0.0)) - F.coalesce("b_u", F.lit(0.0))
+    return (events.filter("action = 'rate'").select("day", "user_id", "movie_id", "rating")
+            .join(model.movie_effects.select("movie_id", "b_i"), "movie_id", "left")
+            .join(model.user_effects.select("user_id", "b_u"), "user_id", "left")
+            .select("day", off.alias("off"), (F.col("b_i").isNull() | F.col("b_u").isNull()).alias("cold"))
+            .groupBy("day").agg(F.count("*").alias("n_rated"), F.count_if("cold").alias("n_cold"),
+                                F.avg("off").alias("mean_error"), F.sqrt(F.avg(F.col("off") * F.col("off"))).alias("rmse")))
+
+
 @dataclass(frozen=True)
 class Derived:
-    """A table with one row per ``key``, recomputed from the valid events of that key."""
+    """A table with one row per ``key``, recomputed from the valid events of that key.
+
+    A key ``day`` is the UTC day of the column ``time``.
+    """
     key: tuple[str, ...]
     compute: Callable[["FeedStreamJob", DataFrame, DataFrame], DataFrame]   # job, events, keys
+    time: str = "rated_at"
 
 
 DERIVED = {
@@ -125,6 +142,7 @@ DERIVED = {
         job.base.join(keys, KEY, "left_semi"), events.select(*FEED_COLUMNS))),
     ITEM_STATS: Derived(("movie_id",), lambda job, events, keys: item_stats(events)),
     DAILY_COUNTS: Derived(("day",), lambda job, events, keys: daily_counts(events.drop("day"))),
+    DAILY_ERRORS: Derived(("day",), lambda job, events, keys: daily_errors(events, job.model), "received_at"),
 }
 
 
@@ -133,18 +151,22 @@ class FeedStreamJob:
 
     ``derived`` lists the tables to maintain besides the events table:
     ``current_ratings`` (needs ``base``, the starting ratings M),
-    ``item_feed_stats`` and ``daily_feed_counts``.
+    ``item_feed_stats``, ``daily_feed_counts`` and ``daily_errors`` (needs
+    ``model``, the fitted effects in service; the stream never changes them).
     """
 
     def __init__(self, ws: Workspace, name: str, derived: Sequence[str] = (),
-                 base: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS):
+                 base: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS, model: BiasModel | None = None):
         if CURRENT_RATINGS in derived and base is None:
             raise ValueError("current_ratings needs the base ratings")
+        if DAILY_ERRORS in derived and model is None:
+            raise ValueError("daily_errors needs a fitted model")
         self.ws = ws
         self.spark = ws.spark
         self.name = name
         self.derived = tuple(derived)
         self.base = base
+        self.model = model
         self.buckets = buckets
         self.tables = VersionedTables(ws.spark, ws.path(name))
 
@@ -161,7 +183,7 @@ class FeedStreamJob:
 
     def read(self, what: str) -> DataFrame:
         """A derived table."""
-        none = self.spark.createDataFrame([], FEED_SCHEMA).withColumn("day", utc_day("rated_at"))
+        none = self.spark.createDataFrame([], FEED_SCHEMA).withColumn("day", utc_day(DERIVED[what].time))
         empty = DERIVED[what].compute(self, none, none.select(*DERIVED[what].key).limit(0))
         return self._read(what, empty)
 
@@ -200,8 +222,8 @@ class FeedStreamJob:
         before = old.join(ids, "event_id", "left_semi")
         kept = first_per_key(before.unionByName(copies), ["event_id"], dedupe_order())
         # The old and the new kept copies of the batch's events; both decide which derived keys change.
-        changed = stored(before.withColumn("is_new", F.lit(False)).unionByName(kept.withColumn("is_new", F.lit(True)))
-                         .withColumn("day", utc_day("rated_at")), "changed-events")
+        changed = stored(before.withColumn("is_new", F.lit(False)).unionByName(kept.withColumn("is_new", F.lit(True))),
+                         "changed-events")
         new = changed.filter("is_new").select(*FEED_COLUMNS)
         self.tables.put(EVENTS, old.join(ids, "event_id", "left_anti").unionByName(new),
                         bucket_of(["event_id"], self.buckets), buckets)
@@ -215,6 +237,7 @@ class FeedStreamJob:
     def _update(self, what: str, changed: DataFrame) -> None:
         """Recompute the rows of a derived table whose keys occur in ``changed``."""
         key = list(DERIVED[what].key)
+        changed = changed.withColumn("day", utc_day(DERIVED[what].time))
         bucket, index = bucket_of(key, self.buckets), f"{what}_events"
         keys = changed.select(*key).dropna().distinct()
         touched = self._touched(keys, key)
