@@ -106,34 +106,39 @@ def expected_counts(start, later, moves, emits, blocks, begins):
     """Forward-backward over blocks: expected starts of texts, moves, emissions, and the log likelihood.
 
     Blocks that begin a text start from ``start``, the others from ``later``.
+    Each block is followed in the precision of ``emits``; sums over blocks are double.
     """
     # States come first and blocks last, so that every step works on long rows.
-    (rows, length), states = blocks.shape, len(start)
+    (rows, length), states, kind = blocks.shape, len(start), emits.dtype
     tokens_at = np.ascontiguousarray(blocks.T)
-    alpha, scale = np.empty((length, states, rows)), np.empty((length, rows))
-    by_class = np.hstack([emits, np.ones((states, 1))])
-    a = np.where(begins, start[:, None], later[:, None])
+    alpha, drawn, scale = (np.empty((length, *shape), kind) for shape in ((states, rows), (states, rows), (rows,)))
+    by_class = np.hstack([emits, np.ones((states, 1), kind)])
+    ahead_moves, back_moves = np.ascontiguousarray(moves.T, kind), moves.astype(kind)
+    a = np.where(begins, start[:, None], later[:, None]).astype(kind)
     for t in range(length):
-        a = (moves.T @ a if t else a) * by_class.take(tokens_at[t], axis=1)
-        scale[t] = a.sum(axis=0)
+        by_class.take(tokens_at[t], axis=1, out=drawn[t], mode="clip")
+        a = (ahead_moves @ a if t else a) * drawn[t]
+        a.sum(axis=0, out=scale[t])
+        drawn[t] /= scale[t]
         a = np.divide(a, scale[t], out=alpha[t])
-    beta, moved, posterior = np.ones_like(a), np.zeros_like(moves), np.empty((states, length, rows))
+    beta, moved, posterior = np.ones_like(a), np.zeros(moves.shape), np.empty((states, length, rows), kind)
     for t in range(length - 1, -1, -1):
         np.multiply(alpha[t], beta, out=posterior[:, t])
         if t:
-            ahead = by_class.take(tokens_at[t], axis=1) * beta
-            ahead /= scale[t]
+            ahead = drawn[t] * beta
             moved += (alpha[t - 1] @ (ahead * (tokens_at[t] != PAD)).T) * moves
-            beta = moves @ ahead
+            beta = back_moves @ ahead
     flat = tokens_at.ravel()
     emitted = [np.bincount(flat, posterior[s].ravel(), CLASSES + 1)[:CLASSES] for s in range(states)]
-    return np.concatenate([posterior[:, 0, begins].sum(axis=1), moved.ravel(), *emitted, [np.log(scale).sum()]])
+    return np.concatenate([posterior[:, 0, begins].sum(axis=1, dtype=float), moved.ravel(), *emitted,
+                           [np.log(scale).sum(dtype=float)]])
 
 
 def _expectations(model):
     def run(batches):
         start, moves, emits = model.value
         later = np.full(STATES, 1 / STATES) @ np.linalg.matrix_power(moves, 64)
+        emits = emits.astype(np.float32)     # half the memory traffic of the dearest step
         total = np.zeros(STATES * (1 + STATES + CLASSES) + 1)
         for batch in batches:
             if not batch.num_rows:
