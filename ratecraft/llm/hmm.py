@@ -29,6 +29,7 @@ CLASSES = 1024
 STATES = 6
 GROUPS = 256         # for neighbour counts: the most common classes, and all others as one
 CONVERGED = 1e-4     # least gain in log likelihood per training token for another pass
+LONGEST_STEP = 1.9   # Baum-Welch steps are lengthened up to this factor while the likelihood grows
 BLOCK = 64           # training tokens of a text that are followed in one go
 PAD = CLASSES        # fills the last block of a text
 END = np.uint64(1)   # stands for the end token; its class is 0
@@ -196,17 +197,27 @@ def train(encoded: DataFrame, class_share: np.ndarray):
     start, moves = joint.sum(axis=1), joint + 1e-6
     emits = 0.99 * emits[:, group] * class_share / np.bincount(group, class_share)[group] + 0.01 * class_share
     moves /= moves.sum(axis=1, keepdims=True)
-    last, gain = -np.inf, np.inf
-    while gain > CONVERGED:
-        model = sc.broadcast((start, moves, emits))
-        total = _summed(training, _expectations(model), STATES * (1 + STATES + CLASSES) + 1)
+    model, last, step = (start, moves, emits), -np.inf, 1.0
+    while True:
+        total = _summed(training, _expectations(sc.broadcast(model)), STATES * (1 + STATES + CLASSES) + 1)
         start, moves, emits, likelihood = np.split(total, np.cumsum([STATES, STATES * STATES, STATES * CLASSES]))
         likelihood = likelihood[0] / max(1, emits.sum())
-        last, gain = likelihood, likelihood - last
+        if likelihood < last and step > 1:      # the longer step went too far
+            model, step = plain, 1.0
+            continue
         start = (start + 0.1) / (start + 0.1).sum()
         moves, emits = moves.reshape(STATES, STATES) + 0.1, emits.reshape(STATES, CLASSES) + 0.1 * class_share
-        moves, emits = (x / x.sum(axis=1, keepdims=True) for x in (moves, emits))
-    return start, moves, emits
+        plain = (start, *(x / x.sum(axis=1, keepdims=True) for x in (moves, emits)))
+        if likelihood - last <= CONVERGED:
+            return plain
+        last, step = likelihood, min(step * 1.3, LONGEST_STEP)
+        model = tuple(_further(x, y, step) for x, y in zip(model, plain))
+
+
+def _further(old: np.ndarray, new: np.ndarray, step: float) -> np.ndarray:
+    """Probabilities ``step`` times as far from ``old`` as ``new`` is, on the log scale."""
+    moved = old * (new / old) ** step
+    return moved / moved.sum(axis=-1, keepdims=True)
 
 
 def forward(start, moves, emits, texts: list[np.ndarray]) -> np.ndarray:
