@@ -8,8 +8,13 @@ movie and day are put in order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratecraft.operators.context import genre_list
 from ratecraft.operators.ingest import CLEAN_RATINGS_CTE
@@ -34,23 +39,46 @@ def _movie_history(rows: DataFrame) -> DataFrame:
             .drop("n_days", "total_days", "n_today", "total_today"))
 
 
+def _count_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``n_user_genre`` and ``mean_user_genre`` to rows ordered by user and time.
+
+    Keeps a count and a sum per genre list of the present user. Ratings of one
+    time are added once that time is over.
+    """
+    genres = cache(lambda text: frozenset(filter(None, text.split("|"))))
+    user, now, seen, same_time = object(), None, {}, []
+    for batch in batches:
+        counts, means = [], []
+        for who, at, rating, text in zip(*(batch.column(c).to_pylist() for c in ("user_id", "micros", "rating", "kinds"))):
+            if who != user:
+                user, now, seen, same_time = who, at, {}, []
+            elif at != now:
+                for kinds, given in same_time:
+                    n, total = seen.get(kinds, (0, 0.0))
+                    seen[kinds] = n + 1, total + given
+                now, same_time = at, []
+            own = genres(text)
+            alike = [past for kinds, past in seen.items() if not own.isdisjoint(kinds)]
+            n = sum(past[0] for past in alike)
+            counts.append(n)
+            means.append(sum(past[1] for past in alike) / n if n else None)
+            same_time.append((own, rating))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64()), pa.array(means, pa.float64())],
+                                         [*batch.schema.names, "n_user_genre", "mean_user_genre"])
+
+
 def _user_history(rows: DataFrame) -> DataFrame:
     """Add the user's counts and means, over all movies and over those that share a genre.
 
-    A rating counts towards each of the user's genre lists that it shares a genre
-    with, so that every list has a running count of its own.
+    Each user's rows pass through one task in order of time, so no row is
+    repeated for the genre lists that it counts towards.
     """
     earlier = Window.partitionBy("user_id").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
-    alike = (Window.partitionBy("user_id", "towards").orderBy("micros")
-             .rangeBetween(Window.unboundedPreceding, -1))
-    lists = F.collect_set("kinds").over(Window.partitionBy("user_id"))
-    some = F.col("towards").isNotNull()
-    return (rows.withColumns({"n_user": F.count("*").over(earlier), "mean_user": F.avg("rating").over(earlier),
-                              "lists": lists})
-            .withColumn("towards", F.explode_outer(F.filter("lists", lambda x: F.arrays_overlap(x, F.col("kinds")))))
-            .withColumns({"n_user_genre": F.when(some, F.count("*").over(alike)).otherwise(0),
-                          "mean_user_genre": F.when(some, F.avg("rating").over(alike))})
-            .filter(~some | (F.col("towards") == F.col("kinds"))))
+    rows = (rows.repartition("user_id")
+            .withColumns({"n_user": F.count("*").over(earlier), "mean_user": F.avg("rating").over(earlier)})
+            .sortWithinPartitions("user_id", "micros"))
+    added = T.StructType().add("n_user_genre", "long").add("mean_user_genre", "double")
+    return rows.mapInArrow(_count_alike, T.StructType(rows.schema.fields + added.fields))
 
 
 def rating_features(ratings: DataFrame, *also: str) -> DataFrame:
@@ -64,7 +92,7 @@ def rating_features(ratings: DataFrame, *also: str) -> DataFrame:
     rows = (ratings.filter(F.unix_micros("rated_at") != 0)
             .select("user_id", "movie_id", "rating", "rated_at", *also, F.unix_micros("rated_at").alias("micros"),
                     F.floor(F.unix_seconds("rated_at") / 86400).alias("day"),
-                    F.array_sort(genre_list()).alias("kinds")))
+                    F.concat_ws("|", genre_list()).alias("kinds")))
     return _user_history(_movie_history(rows)).select("user_id", "movie_id", "rating", "rated_at", *FEATURES, *also)
 
 
