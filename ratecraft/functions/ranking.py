@@ -1,8 +1,9 @@
 """Ranking helpers that stay distributed.
 
 ``first_per_key`` keeps one row per key by an explicit total order. It is a
-row_number window filtered to 1, which Spark plans with a partial group
-limit before the shuffle, so repeated keys shrink map-side.
+row_number window filtered to 1. Rows are dealt out by key first: otherwise
+Spark also sorts every input split before the shuffle to drop repeated keys
+there, and a split is large enough to spill.
 
 ``dense_index`` numbers distinct ids 0..n-1 in id order without a global
 single-partition window: ids are range-partitioned, sorted within each
@@ -26,7 +27,7 @@ _POSITION_BITS = 33
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first by ``order`` (which should be total)."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("_rank_in_key", F.row_number().over(w))
+    return (df.repartition(*keys).withColumn("_rank_in_key", F.row_number().over(w))
             .filter(F.col("_rank_in_key") == 1)
             .drop("_rank_in_key"))
 

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ratecraft.functions import first_per_key
 from ratecraft.operators.rating_features import rating_features
 
 
+def below_shuffle(df, key):
+    """The part of the plan that feeds the shuffle by ``key``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split(f"Exchange hashpartitioning({key}#", 1)[1]
+
+
 def test_genre_history_repeats_no_rows_and_spans_batches(spark):
     rows = spark.range(400).selectExpr("id % 3 user_id", "id movie_id", "1 + id % 9 / 2 rating", "timestamp_seconds(1 + id div 7) rated_at",
                                        "element_at(array('Drama', 'Comedy|Drama', 'Comedy', null), cast(id % 4 + 1 as int)) genres")
@@ -17,3 +26,10 @@ def test_genre_history_repeats_no_rows_and_spans_batches(spark):
         assert sorted(rating_features(rows).collect()) == want
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_first_per_key_sorts_only_after_the_shuffle(spark):
+    rows = spark.range(1000).selectExpr("id % 10 key", "id value")
+    first = first_per_key(rows, ["key"], [F.col("value").desc()])
+    assert "Sort" not in below_shuffle(first, "key")
+    assert sorted(tuple(r) for r in first.collect()) == [(k, 990 + k) for k in range(10)]
