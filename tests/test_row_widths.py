@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ratecraft.functions import first_per_key
+from ratecraft.operators import tuning
 from ratecraft.operators.rating_features import rating_features
 
 
@@ -33,3 +34,10 @@ def test_first_per_key_sorts_only_after_the_shuffle(spark):
     first = first_per_key(rows, ["key"], [F.col("value").desc()])
     assert "Sort" not in below_shuffle(first, "key")
     assert sorted(tuple(r) for r in first.collect()) == [(k, 990 + k) for k in range(10)]
+
+
+def test_penalty_sums_are_made_after_the_shuffle(spark):
+    rows = spark.range(1000).selectExpr("id % 10 user_id", "id % 7 movie_id", "1 + id % 9 / 2 rating")
+    sums = tuning.user_residual_sums(rows, tuning.item_stats(rows, 3.0), 3.0, tuning.PENALTY_GRID)
+    assert "HashAggregate" not in below_shuffle(sums, "user_id")
+    assert sums.count() == 10
