@@ -2,7 +2,7 @@
 
 The package cleans raw rating exports, splits them reproducibly, profiles
 them, fits additive movie and user bias models with tuned penalties, fits a
-latent factor model with Spark ML's ALS, compares the models by RMSE, merges
+latent factor model by alternating least squares, compares the models by RMSE, merges
 a rating event feed into the current ratings (in batch and as a stream) and
 answers approximate questions cheaply.
 
