@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators import ingest, split
 from ratecraft.operators.profile import mean_rating
 from ratecraft.plans.workspace import Workspace
+from ratecraft.session import small_scans
 from ratecraft.sources import files_stamp, read_feed, read_raw_ratings, table_path
 
 MODELLING = "modelling_ratings"
@@ -120,9 +121,11 @@ def run_ingest(data: RatingData) -> None:
     ws = data.ws
     raw_m = data.raw_modelling()
     raw_h = data.raw_holdout()
-    ws.write(ingest.clean_ratings(raw_m), "clean_ratings")
-    m = ws.read("clean_ratings")
-    ws.write(ingest.clean_holdout(raw_h, m), "clean_holdout")
+    # Whole rows are sorted before their shuffle to drop repeated ratings.
+    with small_scans(data.spark):
+        ws.write(ingest.clean_ratings(raw_m), "clean_ratings")
+        m = ws.read("clean_ratings")
+        ws.write(ingest.clean_holdout(raw_h, m), "clean_holdout")
     ws.write(ingest.quarantine(raw_m, MODELLING).unionByName(ingest.quarantine(raw_h, HOLDOUT)),
              "quarantine")
 

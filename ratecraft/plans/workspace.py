@@ -38,7 +38,7 @@ class Workspace:
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as table ``name``, replacing it; returns the path."""
         path = self.path(name)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.ratecraft.output.dir"
 
+SMALL_SCAN = "32m"
+
 # Settings a job over skewed rating data wants: adaptive execution re-plans
 # joins from measured sizes (a broadcast only when the built side is proven
 # small), splits skewed shuffle partitions and coalesces small ones.
@@ -102,6 +104,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def small_scans(spark: SparkSession, size: str = SMALL_SCAN) -> Iterator[None]:
+    """Read files in small pieces inside this block, so that a task can sort all its rows in memory."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary tables", default=None)
 
 

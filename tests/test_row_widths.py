@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from ratecraft.operators import tuning
+from ratecraft.operators import ingest, tuning
 from ratecraft.operators.rating_features import rating_features
+from ratecraft.plans import context
+from ratecraft.plans.workspace import Workspace
+from ratecraft.session import SMALL_SCAN
 
 
 def below_shuffle(df, key):
@@ -31,3 +34,17 @@ def test_penalty_sums_are_made_after_the_shuffle(spark):
     sums = tuning.user_residual_sums(rows, tuning.item_stats(rows, 3.0), 3.0, tuning.PENALTY_GRID)
     assert "HashAggregate" not in below_shuffle(sums, "user_id")
     assert sums.count() == 10
+
+
+def test_clean_tables_are_built_from_small_scans(spark, sf0001, tmp_path, monkeypatch):
+    """Tasks that sort whole rows read little at a time; the session's own setting comes back."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before, seen, clean = spark.conf.get(key), [], ingest.clean_ratings
+    monkeypatch.setattr(ingest, "clean_ratings", lambda raw: seen.append(spark.conf.get(key)) or clean(raw))
+    own = context.RatingData(spark, sf0001, "own")
+    own.ws = Workspace(spark, sf0001, str(tmp_path))
+    context.run_ingest(own)
+    assert seen == [SMALL_SCAN, SMALL_SCAN]
+    assert spark.conf.get(key) == before
+    assert own.ws.read("clean_ratings").count() == clean(own.raw_modelling()).count()
+    assert all("zstd" in file.name for file in tmp_path.glob("*/clean_ratings/part-*"))
