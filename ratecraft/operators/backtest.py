@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.bias import DEFAULT_ITEM_PENALTY, DEFAULT_USER_PENALTY
 from ratecraft.operators.evaluation import rmse_column
 from ratecraft.operators.ingest import CLEAN_RATINGS_CTE
-from ratecraft.session import stored
+from ratecraft.session import stored, stored_beside
 
 
 def _dated(ratings: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def rolling_backtest(ratings: DataFrame, l_item: float = DEFAULT_ITEM_PENALTY,
     movies = (rows.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
               .select("movie_id", "n", "total", _later(years).alias("as_of"))
               .groupBy("movie_id", "as_of").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).join(mu, "as_of"))
-    effects = stored(movies.select("movie_id", "as_of", ((F.col("total") - F.col("n") * F.col("mu"))
+    effects = stored_beside(movies.select("movie_id", "as_of", ((F.col("total") - F.col("n") * F.col("mu"))
                                                          / (F.col("n") + l_item)).alias("b_i")), "yearly-movie-effects")
     active = rows.select("user_id", F.col("year").alias("as_of")).distinct()
     before = (rows.join(active, "user_id").filter("year < as_of")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ratecraft import session
 from ratecraft.operators import bias, ingest, profile, split, tuning
 
 SETTINGS = {
@@ -37,3 +38,18 @@ def test_final_plan_splits_the_hot_movie(ratings, job):
     result = job(ratings)
     result.collect()
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("limit, shuffled", [(500, False), (10, True)])
+def test_few_counted_movies_spare_the_ratings_a_shuffle(spark, monkeypatch, limit, shuffled):
+    """Also where the movie table is above the session's own limit for broadcasts."""
+    monkeypatch.setattr(session, "ROWS_TO_SEND", limit)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        rows = spark.range(0, 6_000, 1, 4).selectExpr("id user_id", "id % 400 movie_id", "cast(1 + id % 5 as double) rating")
+        scored = bias.predict_item(rows, 3.0, bias.item_effects(rows, 3.0))
+        assert scored.count() == 6_000
+        assert ("Exchange hashpartitioning(movie_id" in scored._jdf.queryExecution().executedPlan().toString()) == shuffled
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
